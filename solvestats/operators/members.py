@@ -31,6 +31,17 @@ def pick_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
     )
 
 
+def pick_latest(df: DataFrame, key: list[str], order: list) -> DataFrame:
+    """Keep, per ``key``, the row that sorts last by ``order`` (grouped ``max_by``)."""
+    cols = df.columns
+    packed = F.struct(*[F.col(c) for c in cols])
+    return (
+        df.groupBy(*key)
+        .agg(F.max_by(packed, F.struct(*order)).alias("_row"))
+        .select(*[F.col("_row")[c].alias(c) for c in cols])
+    )
+
+
 def one_member_per_link(profiles: DataFrame) -> DataFrame:
     """Saved member rows reduced to one per link.
 
