@@ -1,0 +1 @@
+"""Composed reports built from the operators."""
