@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from solvestats.functions import code_point_length
 
 
-def is_success(status: Column = F.col("status"), html: Column = F.col("html")) -> Column:
-    return F.coalesce((status == 200) & html.isNotNull(), F.lit(False))
+def is_success(status: str = "status", html: str = "html") -> Column:
+    """True for a successful fetch: status 200 with non-null HTML."""
+    return F.coalesce((F.col(status) == 200) & F.col(html).isNotNull(), F.lit(False))
 
 
 def current_pages(site_pages: DataFrame) -> DataFrame:
