@@ -11,10 +11,11 @@ from solvestats.functions.dates import french_date
 def _signup_pattern(site_name: str, female: bool) -> str:
     # "s'est inscrite sur <site> le" (female) or "s'est inscrit" not followed
     # by "e" (male), optional white space, then "<day> <word> <4-digit year>".
-    # (?U) makes \s, \d and \w Unicode-aware, as in the page's own text.
+    # (?U) makes \s and \d Unicode-aware, as in the page's own text; the
+    # month word is letters, digits or underscore (combining marks excluded).
     verb = "inscrite" if female else "inscrit(?!e)"
     site = r"\Q" + site_name + r"\E"
-    return rf"(?U)s'est {verb} sur {site} le\s*(\d{{1,2}} \w+ \d{{4}})"
+    return rf"(?U)s'est {verb} sur {site} le\s*(\d{{1,2}} [\p{{L}}\p{{N}}_]+ \d{{4}})"
 
 
 def signup_date_and_gender(text: Column, site_name: str) -> tuple[Column, Column]:
