@@ -27,12 +27,24 @@ from solvestats.operators.members import pick_per_key
 cloudpickle.register_pickle_by_value(html_reader)
 
 
+def parse_parallelism(spark) -> int:
+    """Partitions for the CPU-bound page parse: every core busy, at least as
+    many partitions as the configured shuffle width."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+
+
 def _parse(pages: DataFrame, kind: str, keep: list[str], with_resolutions: bool = True) -> DataFrame:
     parse_schema = schemas.LISTING_PARSE if kind == "listing" else schemas.PROFILE_PARSE
     fields = [f for f in parse_schema.fields if f.name != "url"]
     out = StructType([pages.schema[c] for c in keep] + fields)
     reader = html_reader.batch_reader(kind, keep, to_arrow_schema(out), with_resolutions)
-    return pages.select(*keep, "html").mapInArrow(reader, out)
+    # Parsing costs far more per byte than moving the page, and adaptive
+    # execution would otherwise merge a few thousand pages into one or two
+    # tasks; an explicit hash repartition on the page keys keeps every core
+    # busy and stays deterministic when a task is retried.
+    spread = pages.select(*keep, "html").repartition(parse_parallelism(pages.sparkSession), *keep)
+    return spread.mapInArrow(reader, out)
 
 
 def parse_listing_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
