@@ -9,7 +9,7 @@ from solvestats.config import AS_OF_YEAR, MAX_YEAR
 from solvestats.operators import accounts, distribution, leaderboards, metrics, quality
 from solvestats.operators.members import attach_gender as _attach_gender
 from solvestats.operators.members import snapshot_members, with_signup_year as _with_year
-from solvestats.session import new_run_dir
+from solvestats.session import cut_lineage, new_run_dir
 from solvestats.sources.snapshot import load_members, validated_events
 from solvestats.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def load_members_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_event_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated_events(spark, data_dir, new_run_dir(spark, "event_quarantine"))
+    return validated_events(spark, data_dir, new_run_dir(spark, "validated_events"))
 
 
 def with_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,40 +166,59 @@ def yearly_metrics_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: first year of the yearly series, members, dated members, events."""
-    profiles = _profiles(spark, data_dir)
+    """One row: first year of the yearly series, members, dated members, events.
+
+    The first year of the yearly series is ``least(min signup year or
+    as_of_year, min event year)`` when there are members, so it is read from
+    one aggregate per table instead of building the series.
+    """
+    profiles = _with_year(_profiles(spark, data_dir))
     events = _events(spark, data_dir)
-    first = metrics.first_year_of(metrics.yearly_metrics(snapshot_members(profiles), events))
-    dated = _with_year(profiles).filter(F.col("signup_year").isNotNull())
+    member_stats = profiles.agg(
+        F.struct(
+            F.count_distinct("link").alias("members"),
+            F.count_distinct(F.when(F.col("signup_year").isNotNull(), F.col("link")))
+            .alias("dated"),
+        )
+    ).scalar()
+    event_stats = events.agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.min("year").alias("lo"))
+    ).scalar()
+    # One member per link: its signup year is that of the kept row.
+    first_signup = snapshot_members(_profiles(spark, data_dir)).agg(
+        F.min("signup_year")
+    ).scalar()
+    first = F.when(
+        member_stats["members"] > 0,
+        F.least(F.coalesce(first_signup, F.lit(AS_OF_YEAR)), event_stats["lo"]),
+    )
     return spark.range(1).select(
         first.cast("int").alias("first_year"),
-        profiles.select(F.count_distinct("link")).scalar().cast("long").alias("members"),
-        dated.select(F.count_distinct("link")).scalar().cast("long").alias("dated_members"),
-        events.select(F.count(F.lit(1))).scalar().cast("long").alias("events"),
+        member_stats["members"].cast("long").alias("members"),
+        member_stats["dated"].cast("long").alias("dated_members"),
+        event_stats["n"].cast("long").alias("events"),
     )
 
 
 def report_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(spark, data_dir)
-    events = _events(spark, data_dir)
-    per_link = events.groupBy("link").agg(F.count(F.lit(1)).alias("_events"))
-    counts = (
-        members.join(per_link, "link", "left")
-        .groupBy("country_id")
-        .agg(
-            F.count(F.lit(1)).alias("members"),
-            F.count_if(F.col("signup_year").isNotNull()).alias("dated_members"),
-            F.coalesce(F.sum("_events"), F.lit(0)).cast("long").alias("events"),
-        )
-    )
-    firsts = yearly_metrics_by_country(spark, data_dir).groupBy("country_id").agg(
-        F.min("year").cast("int").alias("first_year")
+    activity = _country_activity(members, _events(spark, data_dir))
+    yearly = metrics.yearly_metrics(members, None, AS_OF_YEAR, by=["country_id"], activity=activity)
+    firsts = yearly.groupBy("country_id").agg(F.min("year").cast("int").alias("first_year"))
+    events = activity.groupBy("country_id").agg(F.sum("events").cast("long").alias("events"))
+    counts = members.groupBy("country_id").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.col("signup_year").isNotNull()).alias("dated_members"),
     )
     countries = read_table(spark, data_dir, "countries")
     return (
         counts.join(countries, "country_id", "left")
+        .join(events, "country_id", "left")
         .join(firsts, "country_id", "left")
-        .select("country_id", "country_name", "members", "dated_members", "events", "first_year")
+        .select(
+            "country_id", "country_name", "members", "dated_members",
+            F.coalesce("events", F.lit(0)).cast("long").alias("events"), "first_year",
+        )
     )
 
 
@@ -267,7 +286,10 @@ def member_cumulative_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distribution.points_distribution(member_cumulative_points(spark, data_dir))
+    # Whiskers need the quartiles first, so the member-year values are read
+    # twice; they are materialised once instead of recomputed from events.
+    cum = cut_lineage(member_cumulative_points(spark, data_dir))
+    return distribution.points_distribution(cum)
 
 
 def approx_points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,11 @@ def extract_roster(current: DataFrame, urls: DataFrame, site: SiteConfig = DEFAU
     A link listed several times keeps its first occurrence by country, page
     number and row position.
     """
-    pages = current.join(urls.select("url", "country_id", "page"), "url")
+    # The prefix filter is on the grouping key of the current-page
+    # aggregation, so Spark applies it before that shuffle (and as a Parquet
+    # string-prefix filter at the scan): profile pages never reach this job.
+    listing = current.filter(F.col("url").startswith(site.users_url + "?"))
+    pages = listing.join(urls.select("url", "country_id", "page"), "url")
     parsed = parse_listing_pages(pages, ["country_id", "page"])
     rows = parsed.select("country_id", "page", F.explode("rows").alias("r")).select(
         "country_id",
@@ -153,7 +157,8 @@ def extract_roster(current: DataFrame, urls: DataFrame, site: SiteConfig = DEFAU
     return first.select(F.col("country_id").cast("long"), "name", "link")
 
 
-def _profile_pages(roster: DataFrame, current: DataFrame) -> DataFrame:
+def _profile_pages(roster: DataFrame, current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    # Roster links may point at any URL, so no prefix filter is applied here.
     return roster.select("link", F.col("name").alias("roster_name"), "country_id").join(
         current.select(F.col("url").alias("link"), "html"), "link"
     )
@@ -179,7 +184,8 @@ def members_from_parsed(parsed: DataFrame, site: SiteConfig = DEFAULT_SITE,
 def extract_members(roster: DataFrame, current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """One typed member per roster link whose profile page is current."""
     parsed = parse_profile_pages(
-        _profile_pages(roster, current), ["link", "roster_name", "country_id"], with_resolutions=False
+        _profile_pages(roster, current, site), ["link", "roster_name", "country_id"],
+        with_resolutions=False,
     )
     return members_from_parsed(parsed, site, F.col("roster_name"))
 
@@ -207,7 +213,7 @@ def extract_profiles(roster: DataFrame, current: DataFrame, site: SiteConfig = D
     ``activity_from_parsed``; persist it when both are needed.
     """
     parsed = parse_profile_pages(
-        _profile_pages(roster, current), ["link", "roster_name", "country_id"]
+        _profile_pages(roster, current, site), ["link", "roster_name", "country_id"]
     )
     return parsed.withColumn("name", F.coalesce("page_name", "roster_name"))
 

@@ -46,13 +46,18 @@ def gendered_points(events: DataFrame, members: DataFrame, key: str = "name") ->
     return summed.filter(members.exists())
 
 
-def top_n(points: DataFrame, n: int, groups: Sequence[str] = (), key: str = "name") -> DataFrame:
-    """The first ``n`` keys per (year, groups...) ranked 1..n without shared ranks."""
+def top_n(points: DataFrame, n: int, groups: Sequence[str] = (), key: str = "name",
+          carry: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` keys per (year, groups...) ranked 1..n without shared ranks.
+
+    ``carry`` names extra columns of ``points`` kept on the ranked rows.
+    """
     w = Window.partitionBy("year", *groups).orderBy(F.desc("points_gained"), F.asc(key))
     return (
         points.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= n)
-        .select(F.col("year").cast("int"), *groups, key, "points_gained", F.col("rank").cast("int"))
+        .select(F.col("year").cast("int"), *groups, key, *carry, "points_gained",
+                F.col("rank").cast("int"))
     )
 
 
@@ -76,9 +81,7 @@ def top_n_by_link(events: DataFrame, n: int = 3) -> DataFrame:
         F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points_gained"),
         F.min("name").alias("name"),
     )
-    ranked = top_n(per_link, n, key="link")
-    names = per_link.select("year", "link", "name")
-    return ranked.join(names, ["year", "link"], "left").select(
+    return top_n(per_link, n, key="link", carry=["name"]).select(
         "year", "link", "name", "points_gained", "rank"
     )
 
@@ -109,19 +112,30 @@ def podium_points(top_by_gender: DataFrame, first_year, max_year: int | None = M
         kept = kept.filter(F.col("year") >= first_year)
     if max_year is not None:
         kept = kept.filter(F.col("year") <= max_year)
-    axes = kept.agg(F.collect_set("year").alias("years"), F.collect_set("gender").alias("genders"))
-    grid = axes.select(F.explode("years").alias("year"), "genders").select(
-        "year", F.explode("genders").alias("gender")
+    # The kept rows are at most years x genders x 2: gather them once and
+    # build the dense grid from the same row.
+    axes = kept.agg(
+        F.collect_set("year").alias("years"),
+        F.collect_set("gender").alias("genders"),
+        F.collect_list(F.struct("year", "gender", "rank", "points_gained")).alias("items"),
     )
-    wide = kept.groupBy("year", "gender").agg(
-        F.max(F.when(F.col("rank") == 1, F.col("points_gained"))).alias("rank1_points"),
-        F.max(F.when(F.col("rank") == 2, F.col("points_gained"))).alias("rank2_points"),
+    grid = axes.select(F.explode("years").alias("year"), "genders", "items").select(
+        "year", F.explode("genders").alias("gender"), "items"
     )
-    return grid.join(wide, ["year", "gender"], "left").select(
+
+    def at_rank(r: int):
+        hit = F.filter(
+            "items",
+            lambda it: (it["year"] == F.col("year")) & (it["gender"] == F.col("gender"))
+            & (it["rank"] == r),
+        )
+        return F.coalesce(F.try_element_at(hit, F.lit(1))["points_gained"], F.lit(0)).cast("long")
+
+    return grid.select(
         F.col("year").cast("int"),
         "gender",
-        F.coalesce("rank1_points", F.lit(0)).cast("long").alias("rank1_points"),
-        F.coalesce("rank2_points", F.lit(0)).cast("long").alias("rank2_points"),
+        at_rank(1).alias("rank1_points"),
+        at_rank(2).alias("rank2_points"),
     )
 
 

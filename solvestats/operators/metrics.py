@@ -44,6 +44,7 @@ def activity_by_link_year(events: DataFrame) -> DataFrame:
             F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points_gained"),
             F.count_if(F.col("event_type") == "exercise").alias("exercises_completed"),
             F.count_if(F.col("event_type") == "problem").alias("problems_solved"),
+            F.count(F.lit(1)).alias("events"),
         )
     )
 
@@ -54,6 +55,7 @@ def sum_activity(per_link_year: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum("points_gained").cast("long").alias("points_gained"),
         F.sum("exercises_completed").cast("long").alias("exercises_completed"),
         F.sum("problems_solved").cast("long").alias("problems_solved"),
+        F.sum("events").cast("long").alias("events"),
     )
 
 
@@ -134,46 +136,53 @@ def yearly_metrics(
             F.lit(False).alias("is_member"),
         )
     )
-    member_year = F.when(F.col("is_member"), F.col("year"))
-    event_year = F.when(~F.col("is_member"), F.col("year"))
-    spine = (
-        facts.groupBy(*by)
+    # One small table per (group, year), aggregated once; the spine and the
+    # values are both taken from it, so the inputs are scanned only once.
+    year = F.col("year")
+    per_year = facts.groupBy(*by, "year").agg(
+        F.sum("signups").alias("s"),
+        F.sum("points_gained").alias("p"),
+        F.sum("exercises_completed").alias("ex"),
+        F.sum("problems_solved").alias("pr"),
+        F.max(~F.col("is_member")).alias("has_events"),
+    )
+    member_year = F.when(year.isNotNull() & (F.col("s") > 0), year)
+    event_year = F.when(F.col("has_events"), year)
+    # A group's year rows are bounded by the calendar span of the data, not
+    # by its volume, so gathering them into one array per group is safe.
+    groups = (
+        per_year.groupBy(*by)
         .agg(
-            F.sum(F.when(F.col("is_member"), F.col("signups"))).alias("n_members"),
+            F.sum("s").alias("n_members"),
             F.min(member_year).alias("s_lo"),
             F.max(member_year).alias("s_hi"),
             F.min(event_year).alias("e_lo"),
             F.max(event_year).alias("e_hi"),
+            F.collect_list(
+                F.when(year.isNotNull(), F.struct("year", "s", "p", "ex", "pr"))
+            ).alias("items"),
         )
         .filter(F.col("n_members") > 0)
-        .select(
-            *by,
-            F.explode(
-                F.sequence(
-                    F.least(F.coalesce("s_lo", F.lit(as_of_year)), "e_lo"),
-                    F.greatest(F.lit(as_of_year), "s_hi", "e_hi"),
-                )
-            ).alias("year"),
-        )
     )
-    per_year = (
-        facts.filter(F.col("year").isNotNull())
-        .groupBy(*by, "year")
-        .agg(
-            F.sum("signups").alias("signups_per_year"),
-            F.sum("points_gained").alias("points_gained_per_year"),
-            F.sum("exercises_completed").alias("exercises_completed_per_year"),
-            F.sum("problems_solved").alias("problems_solved_per_year"),
-        )
+    spine = groups.select(
+        *by,
+        "items",
+        F.explode(
+            F.sequence(
+                F.least(F.coalesce("s_lo", F.lit(as_of_year)), "e_lo"),
+                F.greatest(F.lit(as_of_year), "s_hi", "e_hi"),
+            )
+        ).alias("year"),
     )
-    dense = spine.join(per_year, [*by, "year"], "left").fillna(
-        0,
-        subset=[
-            "signups_per_year",
-            "points_gained_per_year",
-            "exercises_completed_per_year",
-            "problems_solved_per_year",
-        ],
+    hit = F.try_element_at(F.filter("items", lambda it: it["year"] == F.col("year")), F.lit(1))
+    zero = F.lit(0).cast("long")
+    dense = spine.select(
+        *by,
+        "year",
+        F.coalesce(hit["s"], zero).alias("signups_per_year"),
+        F.coalesce(hit["p"], zero).alias("points_gained_per_year"),
+        F.coalesce(hit["ex"], zero).alias("exercises_completed_per_year"),
+        F.coalesce(hit["pr"], zero).alias("problems_solved_per_year"),
     )
     return dense.select(
         *by,
@@ -224,30 +233,57 @@ def yearly_metrics_by_gender(
             F.sum("problems").alias("problems"),
         )
     )
-    keys = signups.select("year", "gender", F.lit(True).alias("is_member")).unionByName(
-        per_gender.select("year", "gender", F.lit(False).alias("is_member"))
+    zero = F.lit(0).cast("long")
+    facts = signups.select(
+        "year", "gender", F.col("signups").cast("long").alias("n"),
+        zero.alias("p"), zero.alias("ex"), zero.alias("pr"), F.lit(True).alias("is_member"),
+    ).unionByName(
+        per_gender.select(
+            "year", "gender", zero.alias("n"),
+            F.col("points").cast("long").alias("p"),
+            F.col("exercises").cast("long").alias("ex"),
+            F.col("problems").cast("long").alias("pr"),
+            F.lit(False).alias("is_member"),
+        )
+    )
+    cells = facts.groupBy("year", "gender").agg(
+        F.sum("n").alias("n"), F.sum("p").alias("p"), F.sum("ex").alias("ex"),
+        F.sum("pr").alias("pr"),
+        F.max("is_member").alias("has_members"),
+        F.max(~F.col("is_member")).alias("has_events"),
     )
-    bounds = keys.agg(
-        F.collect_set(F.when(F.col("is_member"), F.col("gender"))).alias("genders"),
+    # The cells are at most years x genders, so one row can gather them all;
+    # the spine, the gender list and the values then come from a single
+    # aggregation of the inputs.
+    whole = cells.agg(
+        F.collect_set(F.when(F.col("has_members"), F.col("gender"))).alias("genders"),
         F.min("year").alias("lo"),
         F.max("year").alias("hi"),
-        F.count_if(F.col("is_member")).alias("n_member_keys"),
-        F.count_if(~F.col("is_member")).alias("n_event_keys"),
+        F.count_if(F.col("has_members")).alias("n_member_keys"),
+        F.count_if(F.col("has_events")).alias("n_event_keys"),
+        F.collect_list(F.struct("year", "gender", "n", "p", "ex", "pr")).alias("items"),
     )
     if keep_unknown:
-        bounds = bounds.filter((F.col("n_member_keys") > 0) | (F.col("n_event_keys") > 0))
-        bounds = bounds.withColumn("genders", F.array_union("genders", F.array(F.lit(unknown))))
+        whole = whole.filter((F.col("n_member_keys") > 0) | (F.col("n_event_keys") > 0))
+        whole = whole.withColumn("genders", F.array_union("genders", F.array(F.lit(unknown))))
     else:
-        bounds = bounds.filter(F.col("n_member_keys") > 0)
-    grid = bounds.select(
+        whole = whole.filter(F.col("n_member_keys") > 0)
+    grid = whole.select(
         F.explode(F.sequence("lo", "hi")).alias("year"),
         "genders",
+        "items",
         (F.col("n_event_keys") > 0).alias("has_events"),
-    ).select("year", F.explode("genders").alias("gender"), "has_events")
-    dense = (
-        grid.join(signups, ["year", "gender"], "left")
-        .join(per_gender, ["year", "gender"], "left")
-        .fillna(0, subset=["signups", "points", "exercises", "problems"])
+    ).select("year", F.explode("genders").alias("gender"), "items", "has_events")
+    hit = F.try_element_at(
+        F.filter("items", lambda it: (it["year"] == F.col("year")) & (it["gender"] == F.col("gender"))),
+        F.lit(1),
+    )
+    dense = grid.select(
+        "year", "gender", "has_events",
+        F.coalesce(hit["n"], zero).alias("signups"),
+        F.coalesce(hit["p"], zero).alias("points"),
+        F.coalesce(hit["ex"], zero).alias("exercises"),
+        F.coalesce(hit["pr"], zero).alias("problems"),
     )
     by = ["gender"]
     wide = dense.select(
@@ -318,17 +354,25 @@ def metric_series_by_gender(by_gender: DataFrame, first_year: Column | int | Non
         kept = kept.filter(F.col("year") >= lo)
     if max_year is not None:
         kept = kept.filter(F.col("year") <= max_year)
+    # Per metric the kept rows are at most years x genders: gather them once
+    # and build the dense grid from the same row.
     axes = kept.groupBy("metric").agg(
-        F.collect_set("year").alias("years"), F.collect_set("gender").alias("genders")
+        F.collect_set("year").alias("years"),
+        F.collect_set("gender").alias("genders"),
+        F.collect_list(F.struct("year", "gender", "value")).alias("items"),
+    )
+    grid = axes.select("metric", F.explode("years").alias("year"), "genders", "items").select(
+        "metric", "year", F.explode("genders").alias("gender"), "items"
     )
-    grid = axes.select("metric", F.explode("years").alias("year"), "genders").select(
-        "metric", "year", F.explode("genders").alias("gender")
+    hit = F.try_element_at(
+        F.filter("items", lambda it: (it["year"] == F.col("year")) & (it["gender"] == F.col("gender"))),
+        F.lit(1),
     )
-    return grid.join(kept, ["metric", "year", "gender"], "left").select(
+    return grid.select(
         "metric",
         F.col("year").cast("int"),
         "gender",
-        F.coalesce(F.col("value"), F.lit(0)).cast("long").alias("value"),
+        F.coalesce(hit["value"], F.lit(0)).cast("long").alias("value"),
     )
 
 
