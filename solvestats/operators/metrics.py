@@ -19,6 +19,34 @@ from solvestats.operators.members import attach_gender
 
 _ACCOUNT_METRICS = ["signups_per_year", "cumulative_accounts_eoy"]
 
+# Optional column of pre-aggregated event tables: how many event rows a row
+# stands for (see ``compact_events``).  Raw event rows count 1 each.
+WEIGHT = "event_rows"
+
+
+def _rows(events: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in events.columns else F.lit(1).cast("long")
+
+
+def _count_type(events: DataFrame, event_type: str) -> Column:
+    """Number of event rows of ``event_type`` (weighted when pre-aggregated)."""
+    return F.coalesce(
+        F.sum(F.when(F.col("event_type") == event_type, _rows(events))), F.lit(0)
+    ).cast("long")
+
+
+def compact_events(events: DataFrame) -> DataFrame:
+    """Events summed per (link, name, year, event_type), with their row count.
+
+    Every yearly metric, leaderboard and running total can be computed from
+    this table instead of the raw events; a report that derives many tables
+    materialises it once and reads it many times.
+    """
+    return events.groupBy("link", "name", "year", "event_type").agg(
+        F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points"),
+        F.count(F.lit(1)).alias(WEIGHT),
+    )
+
 
 def year_filter(df: DataFrame, first_year: int | None = None, max_year: int | None = MAX_YEAR,
                 col: str = "year") -> DataFrame:
@@ -42,9 +70,9 @@ def activity_by_link_year(events: DataFrame) -> DataFrame:
         .groupBy("link", "year")
         .agg(
             F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points_gained"),
-            F.count_if(F.col("event_type") == "exercise").alias("exercises_completed"),
-            F.count_if(F.col("event_type") == "problem").alias("problems_solved"),
-            F.count(F.lit(1)).alias("events"),
+            _count_type(events, "exercise").alias("exercises_completed"),
+            _count_type(events, "problem").alias("problems_solved"),
+            F.sum(_rows(events)).cast("long").alias("events"),
         )
     )
 
@@ -70,8 +98,8 @@ def activity_per_year(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by, "year")
         .agg(
             F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points_gained"),
-            F.count_if(F.col("event_type") == "exercise").alias("exercises_completed"),
-            F.count_if(F.col("event_type") == "problem").alias("problems_solved"),
+            _count_type(events, "exercise").alias("exercises_completed"),
+            _count_type(events, "problem").alias("problems_solved"),
         )
     )
 
@@ -221,8 +249,8 @@ def yearly_metrics_by_gender(
     # per member and year, however many events a busy member has.
     per_link = events.filter(F.col("year").isNotNull()).groupBy("link", "year").agg(
         F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
-        F.count_if(F.col("event_type") == "exercise").alias("exercises"),
-        F.count_if(F.col("event_type") == "problem").alias("problems"),
+        _count_type(events, "exercise").alias("exercises"),
+        _count_type(events, "problem").alias("problems"),
     )
     per_gender = (
         attach_gender(per_link, dated.select("link", "gender"), default=unknown)

@@ -149,19 +149,22 @@ def report_from_snapshot(profiles: DataFrame, events: DataFrame,
     chart series are derived.
     """
     saved = saved or {}
-    members = with_signup_year(one_member_per_link(profiles))
+    members = cut_lineage(with_signup_year(one_member_per_link(profiles)))
+    # Every derived table reads the events summed per (link, name, year,
+    # type), materialised once, instead of scanning the raw events again.
+    compact = cut_lineage(metrics.compact_events(events))
     yearly = saved.get("yearly_metrics")
     if yearly is None:
-        yearly = metrics.yearly_metrics(members, events, as_of_year)
+        yearly = metrics.yearly_metrics(members, compact, as_of_year)
     by_gender = saved.get("yearly_metrics_by_gender")
     if by_gender is None:
-        by_gender = metrics.yearly_metrics_by_gender(members, events)
+        by_gender = metrics.yearly_metrics_by_gender(members, compact)
     first = metrics.first_year_of(yearly)
-    top3 = leaderboards.top_n(leaderboards.points_by(events, []), 3)
-    top2 = leaderboards.top_n(leaderboards.gendered_points(events, members), 2, ["gender"])
+    top3 = leaderboards.top_n(leaderboards.points_by(compact, []), 3)
+    top2 = leaderboards.top_n(leaderboards.gendered_points(compact, members), 2, ["gender"])
     podium_gender = leaderboards.podium(top2, 2, ["gender"])
-    cum = distribution.member_cumulative_points(with_signup_year(profiles), events,
-                                                max_year=max_year)
+    cum = cut_lineage(distribution.member_cumulative_points(with_signup_year(profiles), compact,
+                                                            max_year=max_year))
     return Report(
         {
             "profiles": profiles,

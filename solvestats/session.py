@@ -33,16 +33,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return _join(storage_root(spark), job, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the storage root if the context has none."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_join(storage_root(spark), "checkpoints"))
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    The result survives executor loss, its plan starts at a scan (short
+    lineage, no recomputation of the inputs), and unlike an RDD checkpoint
+    the data is computed once and stored columnar, so later filters and
+    projections push down into the read.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_join(root: str, *parts: str) -> str:

@@ -193,3 +193,15 @@ def test_podium_points_fills_pairs(spark):
            for r in leaderboards.podium_points(top2, 2020, 2025).collect()}
     assert got == {(2020, "female"): (5, 0), (2020, "male"): (0, 0),
                    (2021, "female"): (0, 0), (2021, "male"): (7, 3)}
+
+
+def test_compact_events_give_the_same_metrics(members, events):
+    compact = metrics.compact_events(events)
+    assert sorted(metrics.yearly_metrics(members, compact, 2023).collect()) == sorted(
+        metrics.yearly_metrics(members, events, 2023).collect())
+    assert sorted(metrics.yearly_metrics_by_gender(members, compact, keep_unknown=True).collect()) == \
+        sorted(metrics.yearly_metrics_by_gender(members, events, keep_unknown=True).collect())
+    assert sorted(leaderboards.top_n(leaderboards.points_by(compact, []), 3).collect()) == sorted(
+        leaderboards.top_n(leaderboards.points_by(events, []), 3).collect())
+    assert sorted(distribution.member_cumulative_points(members, compact, max_year=2022).collect()) \
+        == sorted(distribution.member_cumulative_points(members, events, max_year=2022).collect())
