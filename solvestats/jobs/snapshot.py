@@ -146,6 +146,13 @@ def metric_series_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yearly_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each yearly metric as a per-year series from the report's first year to
+    the last complete year, for single-series bar charts."""
+    yearly = yearly_metrics(spark, data_dir)
+    return metrics.yearly_metric_series(yearly, metrics.first_year_of(yearly), MAX_YEAR)
+
+
 def _country_activity(members: DataFrame, events: DataFrame) -> DataFrame:
     """Activity per (country_id, year) of events whose link is a member."""
     per_link_year = metrics.activity_by_link_year(events)
@@ -296,6 +303,13 @@ def approx_points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.approx_points_distribution(member_cumulative_points(spark, data_dir))
 
 
+def points_distribution_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of members' running points per gender and year."""
+    cum = member_cumulative_points(spark, data_dir)
+    genders = _members(spark, data_dir).select("link", "gender")
+    return distribution.points_distribution(cut_lineage(cum.join(genders, "link")), by=["gender"])
+
+
 def member_points_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     cum = member_cumulative_points(spark, data_dir)
     countries = _members(spark, data_dir).select("link", "country_id")

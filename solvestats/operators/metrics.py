@@ -404,6 +404,24 @@ def metric_series_by_gender(by_gender: DataFrame, first_year: Column | int | Non
     )
 
 
+def yearly_metric_series(yearly: DataFrame, first_year: Column | int | None,
+                         max_year: int | None = MAX_YEAR) -> DataFrame:
+    """The yearly metrics as ``(metric, year, value)`` rows within a year range.
+
+    This is the data of single-series bar charts of one metric per year;
+    running totals keep the years before ``first_year``.
+    """
+    kept = yearly
+    if first_year is not None:
+        lo = first_year if isinstance(first_year, Column) else F.lit(first_year)
+        kept = kept.filter(F.col("year") >= lo)
+    if max_year is not None:
+        kept = kept.filter(F.col("year") <= max_year)
+    return kept.unpivot(["year"], METRIC_COLUMNS, "metric", "value").select(
+        "metric", F.col("year").cast("int"), F.col("value").cast("long")
+    )
+
+
 def first_year_of(yearly: DataFrame) -> Column:
     """First year of a yearly series as a scalar subquery (null when empty)."""
     return yearly.agg(F.min("year")).scalar()

@@ -205,3 +205,21 @@ def test_compact_events_give_the_same_metrics(members, events):
         leaderboards.top_n(leaderboards.points_by(events, []), 3).collect())
     assert sorted(distribution.member_cumulative_points(members, compact, max_year=2022).collect()) \
         == sorted(distribution.member_cumulative_points(members, events, max_year=2022).collect())
+
+
+def test_yearly_metric_series_is_yearly_metrics_in_long_form(members, events):
+    yearly = metrics.yearly_metrics(members, events, 2023)
+    series = metrics.yearly_metric_series(yearly, 2021, 2022)
+    got = {(r.metric, r.year): r.value for r in series.collect()}
+    assert len(got) == 16
+    assert got[("cumulative_points_eoy", 2021)] == 12
+    assert got[("problems_solved_per_year", 2022)] == 3
+
+
+def test_points_distribution_by_gender(spark, members, events):
+    cum = distribution.member_cumulative_points(members, events, max_year=2022)
+    with_gender = cum.join(members.select("link", "gender"), "link")
+    rows = {(r.gender, r.year): (r.members, r.max_points)
+            for r in distribution.points_distribution(with_gender, by=["gender"]).collect()}
+    assert rows[("female", 2022)] == (2, 46)
+    assert rows[("male", 2022)] == (2, 36)
