@@ -1,4 +1,4 @@
-"""Collects the reference SQL kept beside each query's code.
+"""Collects the SQL statements kept beside the query code.
 
 Each ``*.sql`` file next to a module states, in DuckDB SQL over the stored
 tables (as views named after them), what one query returns.  The tests run

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it."""
+"""Every query with a SQL statement returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
