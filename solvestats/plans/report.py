@@ -23,7 +23,8 @@ from solvestats.operators.members import (
 )
 from solvestats.session import cut_lineage, path_join
 from solvestats.sources.pages import current_pages
-from solvestats.sources.snapshot import write_tables
+from solvestats import schemas
+from solvestats.sources.snapshot import read_tables, write_tables
 
 MANIFEST = StructType(
     [
@@ -124,6 +125,59 @@ SNAPSHOT_TABLES = (
 )
 
 
+def _struct(*fields: tuple) -> StructType:
+    return StructType([StructField(n, t, True) for n, t in fields])
+
+
+# Declared schemas of a saved snapshot, so a missing table reads as empty.
+SNAPSHOT_SCHEMAS = {
+    "members": StructType(list(schemas.MEMBERS.fields)
+                          + [StructField("signup_year", schemas.YEARLY_METRICS["year"].dataType)]),
+    "activity": schemas.ACTIVITY,
+    "yearly_metrics": schemas.YEARLY_METRICS,
+    "yearly_metrics_by_gender": schemas.YEARLY_BY_GENDER,
+    "leaders": _struct(("year", schemas.YEARLY_METRICS["year"].dataType), ("name", StringType()),
+                       ("points_gained", LongType())),
+    "leaders_by_gender": _struct(("year", schemas.YEARLY_METRICS["year"].dataType),
+                                 ("gender", StringType()), ("name", StringType()),
+                                 ("points_gained", LongType())),
+    "summary": _struct(("first_year", schemas.YEARLY_METRICS["year"].dataType),
+                       ("country_count", LongType()), ("num_pages", LongType()),
+                       ("members", LongType()), ("events", LongType())),
+}
+
+
+def load_report_snapshot(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Read a snapshot written by ``write_report_snapshot``.
+
+    Every table is read with its declared schema and columns in their
+    written order; a table missing from the folder reads as empty.
+    """
+    tables = read_tables(spark, source_dir, SNAPSHOT_SCHEMAS)
+    return {name: df.select(*SNAPSHOT_SCHEMAS[name].names) for name, df in tables.items()}
+
+
+def report_from_saved(snapshot: dict[str, DataFrame], as_of_year: int = AS_OF_YEAR,
+                      max_year: int = MAX_YEAR) -> Report:
+    """The derived report from a loaded snapshot, keeping its saved metric tables.
+
+    Saved members and activity are brought to the saved-table form
+    (``MM/dd/yyyy`` signup text, midnight event times) and passed to
+    ``report_from_snapshot`` with the saved yearly tables.
+    """
+    members = snapshot["members"]
+    profiles = members.select(
+        "name", "link", "score", "exercises_completed", "problems_solved",
+        F.date_format("signup_date", "MM/dd/yyyy").alias("signup_date"), "gender", "country_id",
+    )
+    events = snapshot["activity"].select(
+        "name", "link", F.col("event_date").cast("timestamp").alias("event_dt"), "year", "points",
+        "event_type",
+    )
+    saved = {k: snapshot[k] for k in ("yearly_metrics", "yearly_metrics_by_gender")}
+    return report_from_snapshot(profiles, events, saved, as_of_year, max_year)
+
+
 def write_report_snapshot(report: Report, target_dir: str) -> dict[str, str]:
     """Write the report's present snapshot tables as Parquet; returns their paths.
 

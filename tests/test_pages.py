@@ -204,3 +204,39 @@ def test_round_trip(spark, seed):
     got_events = sorted(tuple(r) for r in extract.extract_activity(roster, cur, SITE).collect())
     assert got_events == sorted(events)
     assert extract.extract_activity(roster, cur, SITE).agg(F.count("*")).first()[0] == len(events)
+
+
+def test_report_snapshot_round_trip(spark, scratch):
+    from solvestats.plans import report as plan
+
+    rng = random.Random(7)
+    pages, members = [], []
+    for i in range(12):
+        link = f"https://example.test/users/{200 + i}"
+        name = f"Nom {i % 5}"
+        signup = dt.date(2018 + i % 5, 1 + i % 12, 1 + i)
+        evs = [(dt.date(2018 + rng.randint(0, 7), rng.randint(1, 12), rng.randint(1, 28)),
+                rng.choice([0, 5, 30]), rng.choice(["exercise", "problem"])) for _ in range(rng.randint(0, 9))]
+        members.append((name, link))
+        pages.append((link, _render_profile(name, signup, rng.choice(["male", "female"]), evs), 200, T0))
+    pages.append((listing_url(3, 1), listing_page(3, [(n, lk.replace("https://example.test", ""))
+                                                      for n, lk in members],
+                                                  options=[("3", "Pays (12)")]), 200, T0))
+    built = plan.build_report_from_pages(pages_df(spark, pages), site=SITE)
+    paths = plan.write_report_snapshot(built, scratch)
+    assert set(paths) == set(plan.SNAPSHOT_TABLES)
+    loaded = plan.load_report_snapshot(spark, scratch)
+    for name in plan.SNAPSHOT_TABLES:
+        assert sorted(loaded[name].collect()) == sorted(built.get(name).collect()), name
+    derived = plan.report_from_saved(loaded)
+    assert sorted(derived.get("top3").collect()) == sorted(built.get("top3").collect())
+    assert sorted(derived.get("podium").collect()) == sorted(built.get("podium").collect())
+    assert sorted(derived.get("yearly_metrics").collect()) == sorted(built.get("yearly_metrics").collect())
+
+
+def test_missing_snapshot_tables_read_empty(spark, scratch):
+    from solvestats.plans import report as plan
+
+    loaded = plan.load_report_snapshot(spark, scratch)
+    assert all(df.count() == 0 for df in loaded.values())
+    assert loaded["activity"].columns == ["name", "link", "event_date", "year", "points", "event_type"]
