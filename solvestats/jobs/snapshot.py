@@ -139,8 +139,12 @@ def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.gender_share(yearly_metrics_by_gender(spark, data_dir), year=MAX_YEAR)
 
 
+def _first_year(spark: SparkSession, data_dir: str):
+    return metrics.first_report_year(_members(spark, data_dir), _events(spark, data_dir), AS_OF_YEAR)
+
+
 def metric_series_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    first = metrics.first_year_of(yearly_metrics(spark, data_dir))
+    first = _first_year(spark, data_dir)
     return metrics.metric_series_by_gender(
         yearly_metrics_by_gender(spark, data_dir), first, MAX_YEAR
     )
@@ -188,22 +192,12 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .alias("dated"),
         )
     ).scalar()
-    event_stats = events.agg(
-        F.struct(F.count(F.lit(1)).alias("n"), F.min("year").alias("lo"))
-    ).scalar()
-    # One member per link: its signup year is that of the kept row.
-    first_signup = snapshot_members(_profiles(spark, data_dir)).agg(
-        F.min("signup_year")
-    ).scalar()
-    first = F.when(
-        member_stats["members"] > 0,
-        F.least(F.coalesce(first_signup, F.lit(AS_OF_YEAR)), event_stats["lo"]),
-    )
+    first = _first_year(spark, data_dir)
     return spark.range(1).select(
         first.cast("int").alias("first_year"),
         member_stats["members"].cast("long").alias("members"),
         member_stats["dated"].cast("long").alias("dated_members"),
-        event_stats["n"].cast("long").alias("events"),
+        events.agg(F.count(F.lit(1))).scalar().cast("long").alias("events"),
     )
 
 
@@ -275,7 +269,7 @@ def podium_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def podium_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    first = metrics.first_year_of(yearly_metrics(spark, data_dir))
+    first = _first_year(spark, data_dir)
     return leaderboards.podium_points(top_n_by_year_gender(spark, data_dir, 2), first, MAX_YEAR)
 
 

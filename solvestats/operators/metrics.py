@@ -422,6 +422,18 @@ def yearly_metric_series(yearly: DataFrame, first_year: Column | int | None,
     )
 
 
+def first_report_year(members: DataFrame, events: DataFrame, as_of_year: int = AS_OF_YEAR) -> Column:
+    """First year of ``yearly_metrics(members, events, as_of_year)`` as a scalar.
+
+    ``least(min signup year or as_of_year, min event year)`` when there are
+    members, else null: two small aggregates (the event side reads only the
+    ``year`` column) instead of building the series.
+    """
+    m = members.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min("signup_year").alias("lo"))).scalar()
+    e = events.agg(F.min("year")).scalar()
+    return F.when(m["n"] > 0, F.least(F.coalesce(m["lo"], F.lit(as_of_year)), e))
+
+
 def first_year_of(yearly: DataFrame) -> Column:
     """First year of a yearly series as a scalar subquery (null when empty)."""
     return yearly.agg(F.min("year")).scalar()
