@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from solvestats.config import AS_OF_YEAR, DEFAULT_SITE
 from solvestats.operators import extract, listings, metrics
 from solvestats.operators.members import with_signup_year_from_date
-from solvestats.session import new_run_dir
+from solvestats.session import cut_lineage, new_run_dir
 from solvestats.sources import pages
 from solvestats.sources.tables import read_parquet, read_table
 from solvestats import schemas
@@ -53,10 +53,16 @@ def listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.listing_urls(_sizes(spark, data_dir), DEFAULT_SITE)
 
 
-def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = _current(spark, data_dir)
-    urls = extract.listing_urls(extract.listing_sizes(current, DEFAULT_SITE), DEFAULT_SITE)
-    return extract.extract_roster(current, urls, DEFAULT_SITE)
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every canonical listing page parsed once and written, for reuse."""
+    parsed = extract.parse_all_listings(_current(spark, data_dir), DEFAULT_SITE)
+    return cut_lineage(parsed, "listing_parse")
+
+
+def _roster(spark: SparkSession, data_dir: str, listings_parsed: DataFrame | None = None) -> DataFrame:
+    parsed = listings_parsed if listings_parsed is not None else _listings(spark, data_dir)
+    urls = extract.listing_urls(extract.sizes_from_parsed(parsed, DEFAULT_SITE), DEFAULT_SITE)
+    return extract.roster_from_parsed(parsed, urls, DEFAULT_SITE)
 
 
 def extract_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,9 @@ def listing_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.listing_count_check(_sizes(spark, data_dir), _roster(spark, data_dir))
+    parsed = _listings(spark, data_dir)
+    sizes = extract.sizes_from_parsed(parsed, DEFAULT_SITE)
+    return listings.listing_count_check(sizes, _roster(spark, data_dir, parsed))
 
 
 def missing_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +95,9 @@ def missing_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.follow_pagination(_current(spark, data_dir), DEFAULT_SITE)
+    return listings.follow_pagination(
+        _current(spark, data_dir), DEFAULT_SITE, parsed=_listings(spark, data_dir)
+    )
 
 
 def yearly_metrics_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +106,6 @@ def yearly_metrics_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Each profile page is parsed once; the parse is checkpointed and feeds
     both the member and the event side.
     """
-    from solvestats.session import cut_lineage
-
     current = _current(spark, data_dir)
     roster = _roster(spark, data_dir)
     parsed = cut_lineage(extract.extract_profiles(roster, current, DEFAULT_SITE))

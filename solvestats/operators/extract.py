@@ -92,6 +92,14 @@ def listing_sizes(current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFr
     the page size.
     """
     parsed = parse_listing_pages(first_listing_pages(current, site), ["country_id"])
+    return sizes_from_parsed(parsed, site)
+
+
+def sizes_from_parsed(parsed: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``listing_sizes`` from parsed first listing pages (``country_id`` plus
+    the parse arrays; a ``page`` column, when present, selects page 1)."""
+    if "page" in parsed.columns:
+        parsed = parsed.filter(F.col("page") == 1)
     cid = F.col("country_id").cast("string")
     own = F.filter(
         "options",
@@ -145,7 +153,33 @@ def extract_roster(current: DataFrame, urls: DataFrame, site: SiteConfig = DEFAU
     # string-prefix filter at the scan): profile pages never reach this job.
     listing = current.filter(F.col("url").startswith(site.users_url + "?"))
     pages = listing.join(urls.select("url", "country_id", "page"), "url")
-    parsed = parse_listing_pages(pages, ["country_id", "page"])
+    return roster_from_parsed(parse_listing_pages(pages, ["country_id", "page"]), urls, site)
+
+
+def canonical_listing_pages(current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Current pages at a canonical listing URL, with their ``country_id`` and ``page``."""
+    pattern = "^" + site.users_url.replace(".", r"\.") + r"\?country=([0-9]+)&page=([0-9]+)&title=0$"
+    cand = current.filter(F.col("url").rlike(pattern)).select(
+        "url",
+        "html",
+        F.regexp_extract("url", pattern, 1).try_cast("long").alias("country_id"),
+        F.regexp_extract("url", pattern, 2).try_cast("int").alias("page"),
+    )
+    return cand.filter(F.col("url") == listing_url(F.col("country_id"), F.col("page"), site))
+
+
+def parse_all_listings(current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Every canonical listing page parsed once (keyed by country and page).
+
+    Listing sizes (page 1), the roster (pages in ``listing_urls``) and the
+    pagination graph can all be read from this one parse.
+    """
+    return parse_listing_pages(canonical_listing_pages(current, site), ["country_id", "page"])
+
+
+def roster_from_parsed(parsed: DataFrame, urls: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``extract_roster`` from parsed listing pages, keeping the pages in ``urls``."""
+    parsed = parsed.join(urls.select("country_id", "page"), ["country_id", "page"], "left_semi")
     rows = parsed.select("country_id", "page", F.explode("rows").alias("r")).select(
         "country_id",
         "page",

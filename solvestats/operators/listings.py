@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvestats.config import DEFAULT_SITE, SiteConfig
-from solvestats.operators.extract import listing_url, parse_listing_pages, query_param
+from solvestats.operators.extract import parse_all_listings, query_param
 from solvestats.session import cut_lineage
 from solvestats.sources.pages import fetch_summary
 
@@ -56,25 +56,18 @@ def missing_profile_pages(roster: DataFrame, site_pages: DataFrame) -> DataFrame
     )
 
 
-def pagination_edges(current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
+def pagination_edges(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
+                     parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Listing pages as graph nodes ``(country_id, page)`` and link edges.
 
     Nodes are current pages at a canonical listing URL.  An edge runs from a
     node to the node of the same country whose page number a pagination href
-    names with exactly that country.
+    names with exactly that country.  ``parsed`` may pass the result of
+    ``parse_all_listings`` to reuse it.
     """
-    pattern = "^" + site.users_url.replace(".", r"\.") + r"\?country=([0-9]+)&page=([0-9]+)&title=0$"
-    cand = current.filter(F.col("url").rlike(pattern)).select(
-        "url",
-        "html",
-        F.regexp_extract("url", pattern, 1).try_cast("long").alias("country_id"),
-        F.regexp_extract("url", pattern, 2).try_cast("int").alias("page"),
-    )
-    nodes_html = cand.filter(
-        F.col("url") == listing_url(F.col("country_id"), F.col("page"), site)
-    )
-    nodes = nodes_html.select("country_id", "page")
-    parsed = parse_listing_pages(nodes_html, ["country_id", "page"])
+    if parsed is None:
+        parsed = parse_all_listings(current, site)
+    nodes = parsed.select("country_id", "page")
     hrefs = parsed.select("country_id", "page", F.explode("pagination_hrefs").alias("href"))
     target = query_param(F.col("href"), "page")
     edges = (
@@ -91,7 +84,7 @@ def pagination_edges(current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> tup
 
 
 def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
-                      max_rounds: int | None = None) -> DataFrame:
+                      max_rounds: int | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """Pages reachable from each country's first page, with the fewest link steps.
 
     A breadth-first search over the page graph: each round joins the
@@ -100,7 +93,7 @@ def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
     by the pages of the largest country); every round's result is
     checkpointed so lineage stays short and a lost executor costs one round.
     """
-    nodes, edges = pagination_edges(current, site)
+    nodes, edges = pagination_edges(current, site, parsed)
     edges = cut_lineage(edges)
     reached = cut_lineage(
         nodes.filter(F.col("page") == 1).select("country_id", "page", F.lit(0).alias("depth"))

@@ -68,12 +68,12 @@ def build_report_from_pages(site_pages: DataFrame, country_id: int | None = None
     every country found.  With no members, every table is empty.
     """
     current = current_pages(site_pages)
-    sizes = extract.listing_sizes(current, site)
+    listing = cut_lineage(extract.parse_all_listings(current, site), "listing_parse")
+    sizes = extract.sizes_from_parsed(listing, site)
     if country_id is not None:
         sizes = sizes.filter(F.col("country_id") == country_id)
-    sizes = cut_lineage(sizes)
     urls = extract.listing_urls(sizes, site)
-    roster = extract.extract_roster(current, urls, site)
+    roster = extract.roster_from_parsed(listing, urls, site)
     parsed = cut_lineage(extract.extract_profiles(roster, current, site))
     members = cut_lineage(
         with_signup_year_from_date(
