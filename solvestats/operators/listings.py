@@ -90,20 +90,27 @@ def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
     A breadth-first search over the page graph: each round joins the
     frontier to the edges and drops pages already reached.  Rounds run until
     the frontier is empty (their number is the longest shortest path, bounded
-    by the pages of the largest country); every round's result is
-    checkpointed so lineage stays short and a lost executor costs one round.
+    by the pages of the largest country); every round's new pages are
+    written to the shared checkpoint folder, so lineage stays short and a lost
+    executor costs at most one round.
     """
     nodes, edges = pagination_edges(current, site, parsed)
-    edges = cut_lineage(edges)
-    reached = cut_lineage(
-        nodes.filter(F.col("page") == 1).select("country_id", "page", F.lit(0).alias("depth"))
+    edges = cut_lineage(edges, "pagination_edges")
+    frontier = cut_lineage(
+        nodes.filter(F.col("page") == 1).select("country_id", "page", F.lit(0).alias("depth")),
+        "pagination_round",
     )
-    frontier = reached
+    # Each round's new pages are written once; the reached set is the union
+    # of those small written tables, so lineage stays one scan per round.
+    rounds = [frontier]
     depth = 0
     while not frontier.isEmpty():
         if max_rounds is not None and depth >= max_rounds:
             break
         depth += 1
+        reached = rounds[0]
+        for r in rounds[1:]:
+            reached = reached.unionByName(r)
         step = (
             frontier.join(edges, ["country_id", "page"])
             .select("country_id", F.col("to_page").alias("page"))
@@ -111,8 +118,11 @@ def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
             .join(reached.select("country_id", "page"), ["country_id", "page"], "left_anti")
             .select("country_id", "page", F.lit(depth).alias("depth"))
         )
-        frontier = cut_lineage(step)
-        reached = cut_lineage(reached.unionByName(frontier))
+        frontier = cut_lineage(step, "pagination_round")
+        rounds.append(frontier)
+    reached = rounds[0]
+    for r in rounds[1:]:
+        reached = reached.unionByName(r)
     return reached.select(
         F.col("country_id").cast("long"), F.col("page").cast("int"), F.col("depth").cast("int")
     )
