@@ -22,6 +22,7 @@ from solvestats.functions import digits_to_long, signup_date_and_gender
 from solvestats.operators import html as html_reader
 from solvestats.operators.clean import clean_activity
 from solvestats.operators.members import pick_per_key
+from solvestats.session import default_parallelism
 
 # Executors run the page readers without needing this package installed.
 cloudpickle.register_pickle_by_value(html_reader)
@@ -31,7 +32,7 @@ def parse_parallelism(spark) -> int:
     """Partitions for the CPU-bound page parse: every core busy, at least as
     many partitions as the configured shuffle width."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+    return max(shuffle, 2 * default_parallelism(spark))
 
 
 def _parse(pages: DataFrame, kind: str, keep: list[str], with_resolutions: bool = True) -> DataFrame:

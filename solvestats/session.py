@@ -22,7 +22,11 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables this library writes."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect).
+            root = None
     if not root:
         root = _join(spark.conf.get("spark.sql.warehouse.dir"), "solvestats")
     return root
@@ -47,5 +51,13 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores of the cluster, or the shuffle width where the context is remote."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def path_join(root: str, *parts: str) -> str:
     return _join(root, *parts)
