@@ -124,3 +124,40 @@ def test_clean_activity_bounded_by_distinct_keys(spark, dataset):
         "link", "date_raw", F.substring("label", 1, 80).alias("l"), "points_raw").distinct()
         .groupBy("link").agg(F.count("*").alias("n")).collect()}
     assert all(n <= keys[link] for link, n in out.items())
+
+
+@pytest.mark.parametrize("dataset", SETS)
+def test_approximate_quartiles_are_close_in_rank(spark, dataset):
+    folder = data_dir(dataset)
+    values: dict[int, list[int]] = {}
+    for r in snapshot.member_cumulative_points(spark, folder).collect():
+        values.setdefault(r.year, []).append(r.cumulative_points_eoy)
+    approx = {r.year: r for r in snapshot.approx_points_distribution(spark, folder).collect()}
+    assert set(approx) == set(values)
+    for year, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = approx[year]
+        assert (row.members, row.max_points) == (n, vals[-1])
+        assert row.mean == pytest.approx(sum(vals) / n)
+        assert row.q1 <= row.median <= row.q3 <= row.max_points
+        for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert q in vals
+            target = p * (n - 1)
+            ranks = [i for i, v in enumerate(vals) if v == q]
+            # Ranks are whole numbers and the target is not, so small years
+            # get one rank of slack; larger ones 1% of their members.
+            assert min(abs(i - target) for i in ranks) <= max(1.0, 0.01 * n)
+
+
+@pytest.mark.parametrize("dataset", SETS)
+def test_approximate_active_members_within_5_percent(spark, dataset):
+    folder = data_dir(dataset)
+    exact = {r.year: (r.active_members, r.events)
+             for r in snapshot.active_members_per_year(spark, folder).collect()}
+    approx = {r.year: (r.active_members, r.events)
+              for r in snapshot.approx_active_members_per_year(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    for year, (n, events) in exact.items():
+        assert approx[year][1] == events
+        assert abs(approx[year][0] - n) <= 0.05 * n
