@@ -116,3 +116,23 @@ def test_extraction_matches_brute_force(spark, dataset):
     assert got_members == want_members
     got_events = [tuple(r) for r in pages.extract_activity(spark, folder).collect() if r.link in whole]
     assert Counter(got_events) == Counter(want_events)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_member_upserts_match_brute_force(spark, dataset):
+    from solvestats.jobs import streams
+
+    folder = data_dir(dataset)
+    latest = duckdb.sql(
+        f"SELECT url, html, fetched_at FROM read_parquet('{folder}/site_pages.parquet') "
+        "WHERE status = 200 AND html IS NOT NULL "
+        "AND regexp_full_match(url, 'https://www\\.exerciseur\\.example/users/[0-9]+') "
+        "QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1").fetchall()
+    want = {}
+    for url, page, fetched_at in latest:
+        _, (name, score, ex, pr, date, gender, _) = _member(page, None, None)
+        want[url] = (name, score, ex, pr, date, gender, fetched_at)
+    got = {r.link: (r.name, r.score, r.exercises_completed, r.problems_solved, r.signup_date,
+                    r.gender, r.fetched_at)
+           for r in streams.upsert_members_from_pages(spark, folder).collect()}
+    assert got == want
