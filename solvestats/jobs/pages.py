@@ -19,7 +19,8 @@ def _site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.current_pages(_site_pages(spark, data_dir))
+    # Partitioned by URL to the parse width, so page parsing reuses this shuffle.
+    return pages.current_pages(_site_pages(spark, data_dir), extract.parse_parallelism(spark))
 
 
 def ingest_site_pages(spark: SparkSession, data_dir: str) -> DataFrame:

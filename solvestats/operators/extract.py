@@ -35,22 +35,26 @@ def parse_parallelism(spark) -> int:
     return max(shuffle, 2 * default_parallelism(spark))
 
 
-def _parse(pages: DataFrame, kind: str, keep: list[str], with_resolutions: bool = True) -> DataFrame:
+def _parse(pages: DataFrame, kind: str, keep: list[str], with_resolutions: bool = True,
+           key: str | None = None) -> DataFrame:
     parse_schema = schemas.LISTING_PARSE if kind == "listing" else schemas.PROFILE_PARSE
     fields = [f for f in parse_schema.fields if f.name != "url"]
     out = StructType([pages.schema[c] for c in keep] + fields)
     reader = html_reader.batch_reader(kind, keep, to_arrow_schema(out), with_resolutions)
     # Parsing costs far more per byte than moving the page, and adaptive
     # execution would otherwise merge a few thousand pages into one or two
-    # tasks; an explicit hash repartition on the page keys keeps every core
-    # busy and stays deterministic when a task is retried.
-    spread = pages.select(*keep, "html").repartition(parse_parallelism(pages.sparkSession), *keep)
-    return spread.mapInArrow(reader, out)
+    # tasks; an explicit hash repartition on the page URL keeps every core
+    # busy and stays deterministic when a task is retried.  When the pages
+    # come from ``current_pages(..., parse_parallelism(spark))`` they are
+    # already partitioned this way and Spark drops this repartition.
+    spread = pages.repartition(parse_parallelism(pages.sparkSession), key or keep[0])
+    return spread.select(*keep, "html").mapInArrow(reader, out)
 
 
 def parse_listing_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """Listing pages with ``options``, ``pagination_hrefs`` and ``rows`` arrays."""
-    return _parse(pages, "listing", keep)
+    """Listing pages (with their ``url``) parsed into ``options``,
+    ``pagination_hrefs`` and ``rows`` arrays; ``keep`` columns pass through."""
+    return _parse(pages, "listing", keep, key="url")
 
 
 def parse_profile_pages(pages: DataFrame, keep: list[str], with_resolutions: bool = True) -> DataFrame:

@@ -67,7 +67,7 @@ def build_report_from_pages(site_pages: DataFrame, country_id: int | None = None
     ``country_id`` restricts the report to one country's listing; None covers
     every country found.  With no members, every table is empty.
     """
-    current = current_pages(site_pages)
+    current = current_pages(site_pages, extract.parse_parallelism(site_pages.sparkSession))
     listing = cut_lineage(extract.parse_all_listings(current, site), "listing_parse")
     sizes = extract.sizes_from_parsed(listing, site)
     if country_id is not None:

@@ -18,15 +18,19 @@ def is_success(status: str = "status", html: str = "html") -> Column:
     return F.coalesce((F.col(status) == 200) & F.col(html).isNotNull(), F.lit(False))
 
 
-def current_pages(site_pages: DataFrame) -> DataFrame:
+def current_pages(site_pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per URL with a successful fetch: its latest ``html`` and ``fetched_at``.
 
-    A grouped ``max_by`` keeps one candidate per URL in every map task before
-    the shuffle.  Rows of one URL with equal ``fetched_at`` are copies, so the
-    choice among them does not matter and the result does not depend on row
-    order or partitioning.
+    A grouped ``max_by`` per URL; rows of one URL with equal ``fetched_at``
+    are copies, so the choice among them does not matter and the result does
+    not depend on row order or partitioning.  With ``partitions`` the fetches
+    are hash-partitioned by URL into exactly that many partitions first; a
+    later step partitioned the same way (the page parse) then reuses this
+    shuffle instead of moving the HTML again.
     """
     ok = site_pages.filter(is_success()).select("url", "html", "fetched_at")
+    if partitions:
+        ok = ok.repartition(partitions, "url")
     latest = F.max_by(F.struct("html", "fetched_at"), F.col("fetched_at"))
     return (
         ok.groupBy("url")
