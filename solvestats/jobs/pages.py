@@ -24,9 +24,13 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current-pages table (one row per URL) and return it."""
+    """Write the current-pages table (one row per URL) and return it.
+
+    The rows are already hash-partitioned by URL, so each URL's page lands in
+    exactly one file without another shuffle.
+    """
     target = new_run_dir(spark, "current_pages")
-    _current(spark, data_dir).repartition("url").write.mode("overwrite").parquet(target)
+    _current(spark, data_dir).write.mode("overwrite").parquet(target)
     return read_parquet(spark, target, schemas.CURRENT_PAGES)
 
 
