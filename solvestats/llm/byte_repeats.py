@@ -28,7 +28,7 @@ def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _windows(width: int) -> repeats.Windows:
-    return repeats.Windows(_bytes, width, max(width // 4, 1), same_doc=True)
+    return repeats.Windows(_bytes, width, max(width // 2, 1), same_doc=True)
 
 
 def _covered(data: np.ndarray, places, width: int) -> np.ndarray:

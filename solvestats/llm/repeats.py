@@ -8,7 +8,7 @@ so the first digits are chosen to stand for many windows at once:
 1. every window has an *anchor*, the short token sequence inside it with the
    smallest hash.  Equal windows have equal anchors at the same place, and
    neighbouring windows mostly share one, so windows are handled as *runs* of
-   neighbours with one anchor (one run for some 30 bytes of text).  Runs are
+   neighbours with one anchor (one run for some 25 bytes of text).  Runs are
    grouped by anchor; an anchor seen once ends the search for its windows.
 2. within an anchor's group, runs are ordered by all the tokens they cover.
    A run that equals an earlier run repeats it window by window.
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvestats.llm import arrays
-from solvestats.session import cut_lineage
+from solvestats.llm.steps import written
 
 # Stands for a null doc_id, so that such rows take part like any other.
 NULL_ID = -(2**63)
@@ -215,10 +215,10 @@ def repeated_places(docs: DataFrame, windows: Windows,
     """
     texts = keyed(docs.select("doc_id", "text")).select("doc", "version", "text")
     runs = texts.mapInArrow(_emit_runs(windows, keep), _RUN_SCHEMA)
-    marks = cut_lineage(_ranked(runs, windows).filter("covered OR split"), "repeat_runs")
+    marks = written(_ranked(runs, windows).filter("covered OR split"), "repeat_runs")
     rims = with_places(texts, _per_document(marks.filter("NOT covered")), "inner")
     single = rims.select("doc", "version", "text", "places").mapInArrow(_emit_windows(windows), _RUN_SCHEMA)
-    repeated = _ranked(single, windows).filter("covered").select("doc", "place")
+    repeated = written(_ranked(single, windows).filter("covered").select("doc", "place"), "repeat_windows")
     return _per_document(marks.filter("covered").select("doc", "place").unionByName(repeated))
 
 

@@ -33,7 +33,7 @@ from solvestats.llm import arrays
 from solvestats.llm.components import connected_components
 from solvestats.llm.names import unused_names
 from solvestats.llm.repeats import doc_key
-from solvestats.session import cut_lineage
+from solvestats.llm.steps import written
 
 TREES, DEPTH = 16, 3
 # Nodes up to this size are compared in full; larger ones branch again.
@@ -243,25 +243,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts under one doc_id are each placed by their own links.
     """
     texts = docs.select(doc_key().alias("doc"), "text")
-    signed = cut_lineage(_signatures(texts, words), "shingle_signatures")
+    signed = written(_signatures(texts, words), "shingle_signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = signed.filter("n_shingles > 0").groupBy(*same_set).agg(
         F.min("doc").alias("doc"), F.first("marks").alias("marks"), F.first("nodes").alias("nodes"))
-    pairs = cut_lineage(_candidates(sets, percent), "likely_pairs")
+    pairs = written(_candidates(sets, percent), "likely_pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    suspects = cut_lineage(texts.join(involved, "doc", "left_semi"), "likely_texts")
+    suspects = written(texts.join(involved, "doc", "left_semi"), "likely_texts")
 
     # Each document's most similar partner; equal ones meet at the smallest.
     either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
     nearest = either.groupBy("a").agg(F.max_by("b", F.struct("agree", -F.col("b"))).alias("b"))
-    first = cut_lineage(_confirmed(nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+    first = written(_confirmed(nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                                    suspects, words, percent), "links")
     groups = connected_components(first)
     apart = (
         pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
         .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
-    links = first.unionByName(cut_lineage(_confirmed(apart, suspects, words, percent), "links"))
+    links = first.unionByName(written(_confirmed(apart, suspects, words, percent), "links"))
     groups = connected_components(links)
 
     member = signed.select("doc", *same_set).join(

@@ -41,7 +41,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _windows(width: int) -> repeats.Windows:
-    return repeats.Windows(_words, width, max(width // 4, 1), same_doc=False)
+    return repeats.Windows(_words, width, max(2 * width // 5, 1), same_doc=False)
 
 
 def _cells(anchor: np.ndarray, row: int) -> np.ndarray:
