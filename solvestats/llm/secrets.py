@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvestats.llm.names import unused_names
+from solvestats.session import cut_lineage
 
 # Owners from which on a value counts as a widely copied example.
 EXAMPLE_OWNERS = 3
@@ -91,6 +92,8 @@ def secret_spans(docs: DataFrame, owner: str | None = None, repository: str | No
     for order, (_, pattern, group, least) in enumerate(KINDS):
         own = _found(named, order, pattern, group, least)
         found = own if found is None else found.unionByName(own)
+    # Both uses below would search all texts again.
+    found = cut_lineage(found, "found_secrets")
     spread = (
         found.groupBy("value", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
