@@ -23,13 +23,13 @@ def signup_year_from_string(signup_date: Column) -> Column:
     """
     parts = F.split(signup_date, "/", -1)
     third = F.try_element_at(parts, F.lit(3))
-    return F.when((F.size(parts) == 3) & third.rlike("^[0-9]+$"), third.try_cast("int"))
+    return F.when((F.size(parts) == 3) & third.rlike(r"^[0-9]+\z"), third.try_cast("int"))
 
 
 def mdy_date(signup_date: Column) -> Column:
     """A saved ``MM/DD/YYYY`` string as a DATE; null unless it names a real day."""
     return F.when(
-        signup_date.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+        signup_date.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
         F.try_to_date(signup_date, "MM/dd/yyyy"),
     )
 
@@ -49,14 +49,14 @@ def french_date(text: Column) -> Column:
     31 février, ``1er``) gives null rather than an error, so one bad value
     never fails a job.
     """
-    parts = F.split(F.trim(text), " +", -1)
+    parts = F.split(F.regexp_replace(text, r"(?U)^\s+|\s+\z", ""), r"(?U)\s+", -1)
     n = F.size(parts)
     day = F.when(n == 3, F.try_element_at(parts, F.lit(1))).when(n == 2, F.lit("1"))
     month = F.when(n == 3, F.try_element_at(parts, F.lit(2))).when(
         n == 2, F.try_element_at(parts, F.lit(1))
     )
     year = F.when(n.isin(2, 3), F.try_element_at(parts, F.lit(-1)))
-    ok = day.rlike("^[0-9]+$") & year.rlike("^[0-9]+$")
+    ok = day.rlike(r"^[0-9]+\z") & year.rlike(r"^[0-9]+\z") & (year.try_cast("int") <= 9999)
     return F.when(
         ok, _valid_ymd(year.try_cast("int"), french_month_number(month), day.try_cast("int"))
     )

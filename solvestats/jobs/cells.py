@@ -51,3 +51,11 @@ def yearly_metrics_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship yearly metrics from raw profile fields and resolution cells."""
     members = with_signup_year_from_date(clean_members(spark, data_dir))
     return metrics.yearly_metrics(members, clean_activity(spark, data_dir), AS_OF_YEAR)
+
+
+def parse_french_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.french_dates(_fields(spark, data_dir), DEFAULT_SITE)
+
+
+def task_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.task_popularity(_cells(spark, data_dir))

@@ -40,7 +40,7 @@ def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_truncated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write damaged current pages to a quarantine table and return them."""
-    damaged = pages.damaged_pages(_current(spark, data_dir))
+    damaged = pages.damaged_pages(_site_pages(spark, data_dir))
     target = new_run_dir(spark, "page_quarantine")
     damaged.write.mode("overwrite").parquet(target)
     return read_parquet(spark, target, damaged.schema)

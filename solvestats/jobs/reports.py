@@ -1,39 +1,70 @@
-"""Report queries: each builds a report and returns its manifest, one row per
-table with the table's name, row count and, when written, its path."""
+"""Report queries: each builds a report, writes its tables and returns its
+manifest, one row per table with the table's name, row count and path."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from solvestats.config import AS_OF_YEAR
+from solvestats.operators import metrics
+from solvestats.operators.members import snapshot_members
 from solvestats.plans import report as plan
-from solvestats.session import new_run_dir
+from solvestats.session import new_run_dir, path_join
+from solvestats.sources.snapshot import read_tables, write_tables
 from solvestats.sources.tables import read_table
 
 
+def _stored(spark: SparkSession, tables: dict[str, DataFrame], paths: dict[str, str]) -> dict[str, DataFrame]:
+    """The written copies, so that counting them computes nothing again."""
+    return {name: spark.read.schema(tables[name].schema).parquet(path) for name, path in paths.items()}
+
+
+def _written(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
+    paths = {name: path_join(target, name) for name in write_tables(tables, target)}
+    return plan.manifest(spark, _stored(spark, tables, paths), paths)
+
+
 def build_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full report from stored pages, over every country found on the listings."""
     rep = plan.build_report_from_pages(read_table(spark, data_dir, "site_pages"))
-    return plan.manifest(spark, rep.present())
+    return _written(spark, rep.present(), new_run_dir(spark, "country_report"))
 
 
 def write_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report from stored pages and save its snapshot tables."""
     rep = plan.build_report_from_pages(read_table(spark, data_dir, "site_pages"))
     paths = plan.write_report_snapshot(rep, new_run_dir(spark, "report_snapshot"))
-    written = {k: v for k, v in rep.present().items() if k in paths}
-    return plan.manifest(spark, written, paths)
+    return plan.manifest(spark, _stored(spark, rep.present(), paths), paths)
 
 
-def _snapshot_report(spark: SparkSession, data_dir: str) -> plan.Report:
+def save_metrics(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Save the yearly metrics, overall and by gender, of the stored tables."""
+    members = snapshot_members(read_table(spark, data_dir, "profile_snapshot"))
+    events = read_table(spark, data_dir, "event_snapshot")
+    write_tables({"yearly_metrics": metrics.yearly_metrics(members, events, AS_OF_YEAR),
+                  "yearly_metrics_by_gender": metrics.yearly_metrics_by_gender(members, events)}, target)
+
+
+def rebuild_report(spark: SparkSession, data_dir: str, saved_dir: str) -> plan.Report:
+    """Derived report that keeps the metrics saved in ``saved_dir`` as they stand."""
+    wanted = {k: plan.SNAPSHOT_SCHEMAS[k] for k in ("yearly_metrics", "yearly_metrics_by_gender")}
     return plan.report_from_snapshot(
         read_table(spark, data_dir, "profile_snapshot"),
         read_table(spark, data_dir, "event_snapshot"),
+        read_tables(spark, saved_dir, wanted),
     )
 
 
+def _snapshot_report(spark: SparkSession, data_dir: str) -> plan.Report:
+    saved = new_run_dir(spark, "saved_metrics")
+    save_metrics(spark, data_dir, saved)
+    return rebuild_report(spark, data_dir, saved)
+
+
 def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derived report (leaders, podiums, shares, distribution) from the saved tables."""
-    return plan.manifest(spark, _snapshot_report(spark, data_dir).present())
+    """Derived report (leaders, podiums, shares, distribution) from saved tables
+    and their saved metrics."""
+    return _written(spark, _snapshot_report(spark, data_dir).present(), new_run_dir(spark, "snapshot_report"))
 
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvestats.config import AS_OF_YEAR, MAX_YEAR
-from solvestats.operators import accounts, distribution, leaderboards, metrics, quality
+from solvestats.operators import accounts, cohorts, distribution, leaderboards, metrics, quality
 from solvestats.operators.members import attach_gender as _attach_gender
 from solvestats.operators.members import snapshot_members, with_signup_year as _with_year
 from solvestats.session import cut_lineage, new_run_dir
@@ -310,3 +310,19 @@ def member_points_by_country_year(spark: SparkSession, data_dir: str) -> DataFra
     return distribution.points_distribution(
         cum.join(countries, "link"), by=["country_id"], whiskers=False
     )
+
+
+# ---- signup cohorts and countries --------------------------------------------
+
+
+def member_first_solve_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.first_solve_lag(_members(spark, data_dir), _events(spark, data_dir))
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(_members(spark, data_dir), _events(spark, data_dir))
+
+
+def country_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leaderboards.country_standings(
+        _members(spark, data_dir), _events(spark, data_dir), read_table(spark, data_dir, "countries"))

@@ -1,10 +1,9 @@
 """Incremental queries: each consumes one stored table as a file stream into a
 fresh work folder (checkpoint and output table) and returns the final table.
 
-The stream source is the data folder itself, restricted to the table's file;
-in production it is the folder where new files of that table land, and
+The stream source is the table's folder of part files, where new files land;
 rerunning the same function with the same work folder picks up only the new
-files.
+ones.  A table stored as a single file is read from the folder that holds it.
 """
 
 from __future__ import annotations
@@ -12,38 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvestats.session import new_run_dir
+from solvestats.sources.tables import read_table, table_path
 from solvestats.streaming import incremental
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to read as a stream, and the file in it if the table is one file."""
+    path = table_path(data_dir, name)
+    files = read_table(spark, data_dir, name).inputFiles()
+    if files and not all(f.endswith(f"/{name}.parquet") for f in files):
+        return path, None
+    return data_dir, f"{name}.parquet"
 
 
 def stream_site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.stream_current_pages(
-        spark, data_dir, new_run_dir(spark, "stream_site_pages"), _glob("site_pages")
-    )
+    source, file = _source(spark, data_dir, "site_pages")
+    return incremental.stream_current_pages(spark, source, new_run_dir(spark, "stream_site_pages"), file_glob=file)
 
 
 def upsert_members_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.stream_members(
-        spark, data_dir, new_run_dir(spark, "upsert_members"), _glob("site_pages")
-    )
+    source, file = _source(spark, data_dir, "site_pages")
+    return incremental.stream_members(spark, source, new_run_dir(spark, "upsert_members"), file_glob=file)
 
 
 def stream_clean_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.stream_clean_activity(
-        spark, data_dir, new_run_dir(spark, "stream_clean_activity"), _glob("resolution_cells")
-    )
+    source, file = _source(spark, data_dir, "resolution_cells")
+    return incremental.stream_clean_activity(spark, source, new_run_dir(spark, "stream_clean_activity"), file_glob=file)
 
 
 def stream_activity_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.stream_activity_per_year(
-        spark, data_dir, new_run_dir(spark, "stream_activity_per_year"), _glob("event_snapshot")
-    )
+    source, file = _source(spark, data_dir, "event_snapshot")
+    return incremental.stream_activity_per_year(spark, source, new_run_dir(spark, "stream_activity_per_year"), file_glob=file)
 
 
 def stream_top_n_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.stream_top_n_by_year(
-        spark, data_dir, new_run_dir(spark, "stream_top_n_by_year"), 3, _glob("event_snapshot")
-    )
+    source, file = _source(spark, data_dir, "event_snapshot")
+    return incremental.stream_top_n_by_year(spark, source, new_run_dir(spark, "stream_top_n_by_year"), 3, file_glob=file)

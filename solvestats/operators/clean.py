@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from solvestats.config import DEFAULT_SITE, SiteConfig
 from solvestats.functions import activity_date, digits_to_long, first_digit_run
 from solvestats.functions import signup_date_and_gender
+from solvestats.functions.dates import french_date
 from solvestats.operators.members import pick_per_key
 
 # Label markers of a problem (as opposed to an exercise), with the precomposed
@@ -149,3 +150,33 @@ def clean_activity(cells: DataFrame) -> DataFrame:
             activity_type(F.col("label")).alias("event_type"),
         )
     )
+
+
+def french_dates(fields: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The date text of each signup sentence, and the date it names.
+
+    The text follows the first ``sur <site> le`` or ``sur <site> en`` and ends
+    before the next full stop.
+    """
+    sentence = rf"(?s)sur \Q{site.site_name}\E (?:le|en)([^.]*)"
+    found = F.when(F.col("signup_text").rlike(sentence), F.regexp_extract("signup_text", sentence, 1))
+    text = F.regexp_replace(found, r"(?U)^\s+|\s+\z", "")
+    return fields.select("link", text.alias("date_text"), french_date(text).alias("parsed_date"))
+
+
+def task_popularity(cells: DataFrame) -> DataFrame:
+    """Per task label: solves, solvers, points, and first and last solve.
+
+    Counts the rows that ``clean_activity`` keeps.
+    """
+    solved = dedup_activity(cells).select(
+        "label", "link", activity_points(F.col("points_raw")).alias("points"),
+        activity_date(F.col("date_raw")).alias("day")).filter("day IS NOT NULL")
+    per_member = solved.groupBy("label", "link").agg(
+        F.count(F.lit(1)).alias("solves"), F.sum("points").alias("points"),
+        F.min("day").alias("first_solved"), F.max("day").alias("last_solved"))
+    return per_member.groupBy("label").agg(
+        F.sum("solves").alias("solves"), F.count(F.lit(1)).alias("solvers"), F.sum("points").alias("points"),
+        F.min("first_solved").alias("first_solved"), F.max("last_solved").alias("last_solved"),
+    ).select("label", activity_type(F.col("label")).alias("event_type"), "solves", "solvers", "points",
+             "first_solved", "last_solved")

@@ -83,8 +83,12 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        # A bare "<" arrives as a piece of its own; it belongs to the text around it.
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        elif data:
+            children.append(data)
 
 
 def parse(html: str | None) -> Element:

@@ -154,3 +154,20 @@ def podium_side_by_side(podium_gender: DataFrame, genders: Sequence[str] = ("mal
     return podium_gender.groupBy("year").agg(*cols).select(F.col("year").cast("int"), *[
         f"{g}_{p}" for g in genders for p in ("1st", "2nd")
     ])
+
+
+def country_standings(members: DataFrame, events: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each country's place by points in each year, and its place the year before.
+
+    An event counts for the country of its link's member; ties go to the
+    smaller country_id.
+    """
+    per_link = events.groupBy("link", "year").agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
+    totals = per_link.join(members.select("link", "country_id"), "link").groupBy("country_id", "year").agg(
+        F.sum("points").cast("long").alias("points_gained"), F.count(F.lit(1)).alias("active_members"))
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("points_gained"), "country_id"))
+    ranked = totals.withColumn("rank", place)
+    by_year = Window.partitionBy("country_id").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("rank").over(by_year))
+    return ranked.withColumn("previous_rank", before).join(countries, "country_id", "left").select(
+        "year", "country_id", "country_name", "points_gained", "active_members", "rank", "previous_rank")

@@ -84,7 +84,7 @@ def pagination_edges(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
 
 
 def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
-                      max_rounds: int | None = None, parsed: DataFrame | None = None) -> DataFrame:
+                      parsed: DataFrame | None = None) -> DataFrame:
     """Pages reachable from each country's first page, with the fewest link steps.
 
     A breadth-first search over the page graph: each round joins the
@@ -105,8 +105,6 @@ def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
     rounds = [frontier]
     depth = 0
     while not frontier.isEmpty():
-        if max_rounds is not None and depth >= max_rounds:
-            break
         depth += 1
         reached = rounds[0]
         for r in rounds[1:]:

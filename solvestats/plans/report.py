@@ -171,7 +171,7 @@ def report_from_saved(snapshot: dict[str, DataFrame], as_of_year: int = AS_OF_YE
         F.date_format("signup_date", "MM/dd/yyyy").alias("signup_date"), "gender", "country_id",
     )
     events = snapshot["activity"].select(
-        "name", "link", F.col("event_date").cast("timestamp").alias("event_dt"), "year", "points",
+        "name", "link", F.col("event_date").cast("timestamp_ntz").alias("event_dt"), "year", "points",
         "event_type",
     )
     saved = {k: snapshot[k] for k in ("yearly_metrics", "yearly_metrics_by_gender")}

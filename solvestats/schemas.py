@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 
@@ -32,7 +32,7 @@ SITE_PAGES = _s(
     ("url", StringType()),
     ("html", StringType()),
     ("status", IntegerType()),
-    ("fetched_at", TimestampType()),
+    ("fetched_at", TimestampNTZType()),
 )
 
 PROFILE_FIELDS = _s(
@@ -67,7 +67,7 @@ PROFILE_SNAPSHOT = _s(
 EVENT_SNAPSHOT = _s(
     ("name", StringType()),
     ("link", StringType()),
-    ("event_dt", TimestampType()),
+    ("event_dt", TimestampNTZType()),
     ("year", IntegerType()),
     ("points", LongType()),
     ("event_type", StringType()),
@@ -85,7 +85,7 @@ TABLE_SCHEMAS = {
 # ---- derived tables ------------------------------------------------------
 
 CURRENT_PAGES = _s(
-    ("url", StringType()), ("html", StringType()), ("fetched_at", TimestampType())
+    ("url", StringType()), ("html", StringType()), ("fetched_at", TimestampNTZType())
 )
 
 MEMBERS = _s(

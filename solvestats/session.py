@@ -2,9 +2,9 @@
 
 Jobs that persist results (quarantine tables, current-page tables, streaming
 state and sinks, report snapshots) write below the shared folder the cluster
-names in ``spark.checkpoint.dir``.  When a session does not set it, the
-warehouse folder is used instead; both are cluster-wide locations, never a
-machine-local temporary folder.
+names in ``spark.checkpoint.dir``.  A session on one machine may leave it
+unset and then uses its warehouse folder; on a cluster, whose machines may not
+share that folder, the setting is required.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ def storage_root(spark: SparkSession) -> str:
             # Sessions without a local SparkContext (Spark Connect).
             root = None
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = _join(spark.conf.get("spark.sql.warehouse.dir"), "solvestats")
     return root
 

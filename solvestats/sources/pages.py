@@ -69,13 +69,19 @@ def failed_fetches(site_pages: DataFrame) -> DataFrame:
     )
 
 
-def damaged_pages(current: DataFrame) -> DataFrame:
-    """Current pages whose HTML is cut off (does not end with ``</html>``).
+def damaged_pages(site_pages: DataFrame) -> DataFrame:
+    """URLs whose latest successful fetch is cut off (does not end with ``</html>``).
 
     Trailing white space is ignored and the comparison ignores case; empty
-    HTML is damaged.  ``html_chars`` is the length in code points.
+    HTML is damaged.  ``html_chars`` is the length in code points.  Both are
+    worked out where a fetch is read, so no HTML is shuffled.
     """
     tail = F.lower(F.regexp_replace("html", r"(?U)\s+$", ""))
-    return current.filter(~F.coalesce(tail.endswith("</html>"), F.lit(False))).select(
-        "url", "fetched_at", code_point_length(F.col("html")).alias("html_chars")
+    state = F.struct(
+        (~F.coalesce(tail.endswith("</html>"), F.lit(False))).alias("damaged"),
+        code_point_length(F.col("html")).alias("html_chars"),
+        "fetched_at",
     )
+    latest = site_pages.filter(is_success()).groupBy("url").agg(
+        F.max_by(state, F.col("fetched_at")).alias("p"))
+    return latest.filter("p.damaged").select("url", "p.fetched_at", "p.html_chars")

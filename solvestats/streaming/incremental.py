@@ -3,12 +3,11 @@ yearly activity and the yearly top names.
 
 Two state designs are used, picked by what the reduction needs:
 
-* Latest-row tables (current pages, members) need no streaming state: a
+* Latest-row tables (current pages, members, resolution rows) need no streaming state: a
   micro-batch is reduced to its latest row per key and appended to a
   ``KeyedTable``, whose read keeps the newest row per key.  A late, older
   fetch is stored but never wins; a replayed batch overwrites itself.
-* Aggregates (activity per year, points per year and name, duplicate groups
-  of resolution rows) use Spark's checkpointed state store with update
+* Aggregates (activity per year, points per year and name) use Spark's checkpointed state store with update
   output: each batch emits the new value of every key it touched, and the
   table keeps the value of the latest batch.  No watermark is set, so late
   rows of old years still update their year.
@@ -114,14 +113,32 @@ _ACTIVITY_STATE = StructType(
 )
 
 
+def _first_of_duplicates(typed: DataFrame) -> DataFrame:
+    """Per duplicate key, the row with the smallest position."""
+    winner = F.min_by(
+        F.struct("name", "event_date", "event_type", "pos", "label"),
+        F.struct(F.col("pos").isNull(), F.col("pos"), F.col("label").isNull(), F.col("label")),
+    )
+    return typed.groupBy(*_DEDUP_KEY).agg(winner.alias("w")).select(
+        *_DEDUP_KEY,
+        F.col("w.name").alias("name"),
+        F.col("w.event_date").alias("event_date"),
+        F.year("w.event_date").cast("int").alias("year"),
+        F.col("w.event_type").alias("event_type"),
+        F.col("w.pos").alias("pos"),
+        F.col("w.label").alias("label"),
+    )
+
+
 def stream_clean_activity(spark: SparkSession, source_dir: str, work_dir: str,
                           file_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean resolution rows as they arrive, removing duplicates across batches.
 
-    Rows are typed per row, rows without a valid date dropped, then grouped
-    by the duplicate key in the state store; each group keeps the row with
-    the smallest position, even when that row arrives last.
+    Rows are typed per row and rows without a valid date dropped.  Every batch
+    keeps, per duplicate key, the row with the smallest position; reading the
+    table applies the same rule across batches, so the stream holds no state
+    and a row that arrives last can still win.
     """
     checkpoint, _ = _dirs(work_dir)
     table = KeyedTable(_dirs(work_dir)[1], _ACTIVITY_STATE, _DEDUP_KEY)
@@ -137,21 +154,8 @@ def stream_clean_activity(spark: SparkSession, source_dir: str, work_dir: str,
         "pos",
         "label",
     ).filter(F.col("event_date").isNotNull())
-    winner = F.min_by(
-        F.struct("name", "event_date", "event_type", "pos", "label"),
-        F.struct(F.col("pos").isNull(), F.col("pos"), F.col("label").isNull(), F.col("label")),
-    )
-    grouped = typed.groupBy(*_DEDUP_KEY).agg(winner.alias("w")).select(
-        *_DEDUP_KEY,
-        F.col("w.name").alias("name"),
-        F.col("w.event_date").alias("event_date"),
-        F.year("w.event_date").cast("int").alias("year"),
-        F.col("w.event_type").alias("event_type"),
-        F.col("w.pos").alias("pos"),
-        F.col("w.label").alias("label"),
-    )
-    run_to_table(grouped, table, checkpoint, output_mode="update")
-    return table.read(spark).select(
+    run_to_table(typed, table, checkpoint, transform=_first_of_duplicates)
+    return _first_of_duplicates(table.rows(spark)).select(
         "name", "link", "event_date", "year", "points", "event_type"
     )
 

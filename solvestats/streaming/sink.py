@@ -42,11 +42,14 @@ class KeyedTable:
         target = path_join(self.path, f"{BATCH_COLUMN}={int(batch_id)}")
         batch.select(*self.schema.names).write.mode("overwrite").parquet(target)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Every stored row, with the batch that wrote it."""
         stored = StructType(list(self.schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-        rows = read_parquet(spark, self.path, stored)
+        return read_parquet(spark, self.path, stored)
+
+    def read(self, spark: SparkSession) -> DataFrame:
         order = [F.col(c) for c in self.order] + [F.col(BATCH_COLUMN)]
-        return pick_latest(rows, self.key, order).select(*self.schema.names)
+        return pick_latest(self.rows(spark), self.key, order).select(*self.schema.names)
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType,

@@ -105,11 +105,12 @@ def test_profile_page(spark):
 
 def test_damaged_profile_gives_defaults(spark):
     cut = PROFILE[: PROFILE.index("Score")]
-    cur = current_pages(pages_df(spark, [("https://example.test/users/1", cut, 200, T0)]))
+    stored = pages_df(spark, [("https://example.test/users/1", cut, 200, T0)])
+    cur = current_pages(stored)
     row = extract.extract_members(_roster(spark), cur, SITE).first()
     assert (row.name, row.score, row.exercises_completed, row.problems_solved, row.gender) == (
         "Ana  Bel", 0, 0, 0, "unknown")
-    assert damaged_pages(cur).count() == 1
+    assert damaged_pages(stored).count() == 1
 
 
 def test_non_html_pages_extract_nothing(spark):
