@@ -43,6 +43,18 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class _Known(dict):
+    """Ids of the words met so far; a new word is encoded when looked up."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = np.array(self._encode(word), "<u4").tobytes()
+        return ids
+
+
 class ByteLevelEncoder:
     """Token ids of whole texts under a byte-level BPE vocabulary file.
 
@@ -65,16 +77,9 @@ class ByteLevelEncoder:
                  for token, i in stored["model"]["vocab"].items() if token not in special}
         self._whole = Tokenizer.from_file(path)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self._encode = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks=ranks,
+        encode = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
-        self._known: dict[str, bytes] = {}
-
-    def _words(self, words: list[str]) -> bytes:
-        known = self._known
-        for word in words:
-            if word not in known:
-                known[word] = np.array(self._encode(word), "<u4").tobytes()
-        return b"".join([known[word] for word in words])
+        self._known = _Known(encode)
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -82,7 +87,7 @@ class ByteLevelEncoder:
             return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        return self._words(_WORDS.findall(text))
+        return b"".join(map(self._known.__getitem__, _WORDS.findall(text)))
 
 
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

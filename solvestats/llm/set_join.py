@@ -253,7 +253,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Each document's most similar partner; equal ones meet at the smallest.
     either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
-    nearest = either.groupBy("a").agg(F.max_by("b", F.struct("agree", -F.col("b"))).alias("b"))
+    nearest = either.groupBy("a").agg(F.max_by("b", F.struct("agree", F.bitwise_not("b"))).alias("b"))
     first = written(_confirmed(nearest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                                    suspects, words, percent), "links")
     groups = connected_components(first)
