@@ -148,45 +148,61 @@ def _visits_needed(tree: VectorTree, queries: np.ndarray, truth: list[tuple[int,
 
 
 def _search(candidates: DataFrame, queries: DataFrame, tree: VectorTree, visits: int, k: int) -> DataFrame:
-    """The ``k`` nearest candidates of each query within its leaves."""
+    """The ``k`` nearest candidates of each query within its leaves, and others.
+
+    The first leaf of a query gives a distance that its neighbours cannot
+    exceed, so the other leaves return only vectors within it.
+    """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaf = tree.leaf_of(_matrix(batch["vector"])) if batch.num_rows else np.empty(0, np.int64)
             yield batch.append_column("leaf", pa.array(leaf, pa.int64()))
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = [tree.visit(v, visits) for v in _matrix(batch["vector"])] if batch.num_rows else []
-            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+    def visit(leaves: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = [tree.visit(v, leaves) for v in _matrix(batch["vector"])] if batch.num_rows else []
+                yield batch.append_column("leaves", pa.array(own, pa.list_(pa.int64())))
+        return run
 
     def compare(keys, own: pa.Table, asked: pa.Table) -> pa.Table:
         rows: list[tuple] = []
         if own.num_rows and asked.num_rows:
             ids = own["vec_id"].to_numpy()
             found = _nearest(_matrix(asked["vector"]), ids, _matrix(own["vector"]), k)
-            rows = [(query, i, d) for query, (near, distance) in zip(asked["query"].to_pylist(), found)
-                    for i, d in zip(ids[near].tolist(), distance.tolist())]
+            rows = [(query, i, d)
+                    for query, bound, (near, distance) in zip(asked["query"].to_pylist(), asked["bound"].to_pylist(), found)
+                    for i, d in zip(ids[near].tolist(), distance.tolist()) if d <= bound]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3,
                                                                    [pa.int64(), pa.int64(), pa.float64()])],
                                     names=["query", "vec_id", "score"])
 
     held = cut_lineage(candidates.mapInArrow(place, "vec_id long, vector array<float>, leaf long"), "vector_leaves")
-    asked = cut_lineage(queries.mapInArrow(visit, "query long, vector array<float>, leaves array<long>")
-                        .select("query", "vector", F.explode("leaves").alias("leaf")), "leaf_visits")
-    # One row per leaf: in how many blocks its vectors and its queries come.
-    grid = (
-        held.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("rows"))
-        .join(asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("columns")), "leaf")
-    )
-
-    def dealt(table: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(key), F.col(own)).alias(own[:3])
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[:3])
-        return table.join(grid, "leaf").select(key, "vector", "leaf", block, every)
-
-    vectors = dealt(held, "vec_id", "rows", "columns").groupBy("leaf", "row", "col")
-    visiting = dealt(asked, "query", "columns", "rows").groupBy("leaf", "row", "col")
-    return vectors.cogroup(visiting).applyInArrow(compare, "query long, vec_id long, score double")
+    def compared(queries: DataFrame, leaves: int) -> DataFrame:
+        asked = cut_lineage(
+            queries.select("query", "vector", "bound")
+            .mapInArrow(visit(leaves), "query long, vector array<float>, bound double, leaves array<long>")
+            .select("query", "vector", "bound", F.explode("leaves").alias("leaf")), "leaf_visits")
+        # One row per leaf: in how many blocks its vectors and its queries come.
+        grid = (
+            held.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("rows"))
+            .join(asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("columns")), "leaf")
+        )
+
+        def dealt(table: DataFrame, key: str, own: str, other: str) -> DataFrame:
+            block = F.pmod(F.xxhash64(key), F.col(own)).alias(own[:3])
+            every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[:3])
+            return table.join(grid, "leaf").select(*table.columns, block, every)
+
+        vectors = dealt(held, "vec_id", "rows", "columns").groupBy("leaf", "row", "col")
+        visiting = dealt(asked, "query", "columns", "rows").groupBy("leaf", "row", "col")
+        return vectors.cogroup(visiting).applyInArrow(compare, "query long, vec_id long, score double")
+
+    unbounded = F.lit(float("inf"))
+    near = compared(queries.withColumn("bound", unbounded), 1).groupBy("query").agg(
+        F.when(F.count(F.lit(1)) >= k, F.max("score")).alias("bound"))
+    return compared(queries.join(cut_lineage(near, "bounds"), "query", "left").withColumn(
+        "bound", F.coalesce("bound", unbounded)), visits)
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFrame:
