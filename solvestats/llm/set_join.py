@@ -9,10 +9,11 @@ that have become small are compared exhaustively; ``TREES`` repetitions bring
 the chance of missing a pair at the threshold below one in ten thousand.
 
 Equal sets are merged beforehand and count once.  A node that stays large
-holds near copies of one text.  Each of its members is compared with those
-closest to the group's common form and with its own nearest member, which
-joins the group without going through all pairs.  Nodes that would be too
-large for one task are split further before they are formed.
+holds near copies of one text.  Each of its members is compared with the
+nearest of those closest to the group's common form and with its own nearest
+members, which joins the group without going through all pairs.  Nodes that
+would hold too much of the corpus for one task are split further before they
+are formed.
 
 Comparisons within nodes use signatures; every link is then confirmed on the
 full shingle sets.  First each document's most similar partner is checked,
@@ -38,9 +39,14 @@ from solvestats.llm.steps import written
 TREES, DEPTH = 16, 3
 # Nodes up to this size are compared in full; larger ones branch again.
 SMALL_NODE = 32
-# Nodes above this size are split before they reach a task.
+# Members of larger nodes look for their nearest among this many others.
 LARGE_NODE = 4096
+# Nodes with more than this part of all documents are split between tasks.
+HEAVY_SHARE = 16_384
 HUBS = 8
+# Hubs, and near members, that each member of a large node is compared with,
+# and how many if even the nearest may be below the threshold.
+CLOSEST, CLOSEST_AT_EDGE = 2, 12
 
 _TOKENS = np.random.default_rng(92_821).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -100,8 +106,9 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc long, n_shingles long, set_a long, set_b long, marks binary, nodes binary")
 
 
-def _in_nodes(sets: DataFrame) -> DataFrame:
-    """One row per set and tree: its nodes at each level."""
+def _in_nodes(sets: DataFrame, most: int) -> DataFrame:
+    """One row per set and tree: its node, of about ``most`` sets or fewer,
+    and those at deeper levels."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = np.frombuffer(b"".join(batch["nodes"].to_pylist()), np.int64).reshape(-1, DEPTH)
@@ -111,17 +118,18 @@ def _in_nodes(sets: DataFrame) -> DataFrame:
                                              names=["doc", "n_shingles", "marks", "k0", "k1", "k2"])
 
     placed = sets.mapInArrow(spread, "doc long, n_shingles long, marks binary, k0 long, k1 long, k2 long")
-    key = F.col("k0")
-    for deeper in ("k1", "k2"):
-        placed = placed.withColumn("node", key)
-        large = placed.groupBy("node").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > LARGE_NODE)
-        placed = placed.join(large, "node", "left")
-        # What is still too large at the last level is dealt into several nodes.
-        part = F.xxhash64(deeper, F.pmod(F.xxhash64("doc", "k2"), F.ceil(F.col("members") / LARGE_NODE)))
-        key = F.when(F.col("members").isNull(), F.col("node")).otherwise(F.col(deeper) if deeper == "k1" else part)
-        placed = placed.withColumn("next", key).drop("node", "members").withColumnRenamed("next", f"to_{deeper}")
-        key = F.col(f"to_{deeper}")
-    return placed.withColumn("node", key).drop("to_k1", "to_k2")
+
+    def heavy(rows: DataFrame, node: str, members: str) -> DataFrame:
+        counted = rows.groupBy(node).agg(F.count(F.lit(1)).alias(members)).filter(F.col(members) > most)
+        # At most TREES * HEAVY_SHARE nodes hold so many of the documents.
+        return F.broadcast(counted)
+
+    placed = placed.join(heavy(placed, "k0", "in_k0"), "k0", "left")
+    placed = placed.join(heavy(placed.filter("in_k0 IS NOT NULL"), "k1", "in_k1"), "k1", "left")
+    # What is still too large at the second level is dealt into several nodes.
+    part = F.xxhash64("k2", F.pmod(F.xxhash64("doc", "k2"), F.ceil(F.col("in_k1") / most)))
+    node = F.when(F.col("in_k0").isNull(), F.col("k0")).when(F.col("in_k1").isNull(), F.col("k1")).otherwise(part)
+    return placed.select("doc", "n_shingles", "marks", node.alias("node"), "k1", "k2")
 
 
 class _Comparer:
@@ -131,6 +139,7 @@ class _Comparer:
         share, n = percent / 100, TREES * DEPTH
         # Pairs at the threshold agree less with a chance of one in a million.
         self.least = share * n - 4.7 * math.sqrt(n * share * (1 - share))
+        self.edge = share * n + 0.5 * math.sqrt(n * share * (1 - share))
         self.percent = percent
 
     def _likely(self, docs, sizes, marks, a, b):
@@ -150,14 +159,26 @@ class _Comparer:
         # The most central members, and others from the same tenth.
         spread = np.linspace(0, max(len(own) // 10, HUBS) - 1, HUBS).astype(int)
         hubs = np.unique(np.concatenate([central[:HUBS], central[spread]]))
-        pairs = [(np.repeat(own, len(hubs)), np.tile(hubs, len(own)))]
-        for i in range(0, len(own), 64):
-            rows = own[i:i + 64]
-            agree = np.zeros((len(rows), len(own)), np.int16)
-            for column in range(mine.shape[1]):
-                agree += marks[rows, column][:, None] == mine[:, column][None]
-            agree[np.arange(len(rows)), np.arange(i, i + len(rows))] = -1
-            pairs.append((rows, own[agree.argmax(axis=1)]))
+        pairs = [(np.repeat(hubs, len(hubs)), np.tile(hubs, len(hubs)))]
+
+        def closest(rows, others):
+            agree = np.zeros((len(rows), len(others)), np.int16)
+            for column in range(marks.shape[1]):
+                agree += marks[rows, column][:, None] == marks[others, column][None]
+            agree[rows[:, None] == others[None]] = -1
+            count = min(CLOSEST_AT_EDGE, len(others))
+            best = np.argpartition(agree, -count, axis=1)[:, -count:]
+            found = np.take_along_axis(agree, best, axis=1)
+            order = np.argsort(-found, axis=1, kind="stable")
+            wanted = (found.max(axis=1) < self.edge)[:, None] | (np.arange(count) < CLOSEST)
+            which, rank = np.nonzero(wanted)
+            pairs.append((rows[which], others[best[which, order[which, rank]]]))
+
+        for first in range(0, len(own), LARGE_NODE):
+            others = own[first:first + LARGE_NODE]
+            for i in range(0, len(others), 64):
+                closest(others[i:i + 64], hubs)
+                closest(others[i:i + 64], others)
         a, b = (np.concatenate(x) for x in zip(*pairs))
         return self._likely(docs, sizes, marks, a, b)
 
@@ -181,7 +202,7 @@ class _Comparer:
             yield self._large(docs, sizes, marks, order[start[at]:start[at] + members[at]])
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
     """Likely pairs ``a`` > ``b`` with the number of agreeing tokens."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comparer, held = _Comparer(percent), []
@@ -209,7 +230,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    nodes = _in_nodes(sets).repartition("node").sortWithinPartitions("node")
+    nodes = _in_nodes(sets, most).repartition("node").sortWithinPartitions("node")
     return nodes.mapInArrow(compare, "a long, b long, agree int").groupBy("a", "b").agg(F.first("agree").alias("agree"))
 
 
@@ -247,7 +268,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = signed.filter("n_shingles > 0").groupBy(*same_set).agg(
         F.min("doc").alias("doc"), F.first("marks").alias("marks"), F.first("nodes").alias("nodes"))
-    pairs = written(_candidates(sets, percent), "likely_pairs")
+    most = max(LARGE_NODE, signed.count() // HEAVY_SHARE)
+    pairs = written(_candidates(sets, percent, most), "likely_pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     suspects = written(texts.join(involved, "doc", "left_semi"), "likely_texts")
 
