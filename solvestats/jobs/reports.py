@@ -4,12 +4,16 @@ manifest, one row per table with the table's name, row count and path."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from solvestats.config import AS_OF_YEAR
-from solvestats.operators import metrics
-from solvestats.operators.members import snapshot_members
+from solvestats.config import AS_OF_YEAR, MAX_YEAR
+from solvestats.operators import extract, metrics
+from solvestats.operators.listings import listing_page_coverage
+from solvestats.operators.members import snapshot_members, with_signup_year_from_date
 from solvestats.plans import report as plan
-from solvestats.session import new_run_dir, path_join
+from solvestats.schemas import TABLE_SCHEMAS
+from solvestats.session import cut_lineage, new_run_dir, path_join
+from solvestats.sources.pages import current_pages
 from solvestats.sources.snapshot import read_tables, write_tables
 from solvestats.sources.tables import read_table
 
@@ -37,6 +41,79 @@ def write_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.manifest(spark, _stored(spark, rep.present(), paths), paths)
 
 
+def _extracted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Listing sizes, listing pages read, members and events of the stored pages."""
+    current = current_pages(read_table(spark, data_dir, "site_pages"), extract.parse_parallelism(spark))
+    parsed = cut_lineage(extract.parse_all_listings(current), "listing_parse")
+    sizes = extract.sizes_from_parsed(parsed)
+    urls = extract.listing_urls(sizes)
+    profiles = cut_lineage(extract.extract_profiles(extract.roster_from_parsed(parsed, urls), current), "profile_parse")
+    members = with_signup_year_from_date(extract.members_from_parsed(profiles, fallback_name=F.col("roster_name")))
+    return sizes, listing_page_coverage(sizes, urls, current), members, extract.activity_from_parsed(profiles)
+
+
+def country_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's yearly metrics and leaders, from its own members alone.
+
+    The four tables are written, each once with all countries, and returned as
+    one table with a row for each figure.
+    """
+    _, _, members, activity = _extracted(spark, data_dir)
+    tables = plan.country_tables(members, activity)
+    target = new_run_dir(spark, "country_reports")
+    paths = {name: path_join(target, name) for name in write_tables(tables, target)}
+    figures = plan.report_figures(_stored(spark, tables, paths), by=("country_id",))
+    return figures.withColumn("value", F.col("value").cast("long"))
+
+
+def report_summary_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of each country: members claimed and extracted, listing
+    pages promised and read, events, and the first year of its yearly metrics."""
+    sizes, coverage, members, activity = _extracted(spark, data_dir)
+    found = members.groupBy("country_id").agg(
+        F.count(F.lit(1)).alias("members"), F.min("signup_year").alias("first_signup"))
+    solved = activity.groupBy("link").agg(F.count(F.lit(1)).alias("events"), F.min("year").alias("first_event"))
+    solved = solved.join(members.select("link", "country_id"), "link").groupBy("country_id").agg(
+        F.sum("events").alias("events"), F.min("first_event").alias("first_event"))
+    first_year = F.least(F.coalesce("first_signup", F.lit(AS_OF_YEAR)), "first_event")
+    return (
+        sizes.join(coverage.select("country_id", "stored_pages"), "country_id")
+        .join(found, "country_id", "left").join(solved, "country_id", "left")
+        .select("country_id", F.when(F.col("members") > 0, first_year).cast("int").alias("first_year"),
+                "country_count", "num_pages", F.col("stored_pages").alias("pages_read"),
+                F.coalesce("members", F.lit(0)).cast("long").alias("members"),
+                F.coalesce("events", F.lit(0)).cast("long").alias("events"))
+    )
+
+
+def report_from_saved_metrics(spark: SparkSession, data_dir: str, through_year: int = 2024) -> DataFrame:
+    """A report rebuilt from a snapshot whose metrics are older than its events.
+
+    The snapshot holds all members and events, and metrics of the events up to
+    ``through_year``.  Those stay as saved; leaders, podium points and the
+    points distribution come from all events.  A row for each figure.
+    """
+    saved = new_run_dir(spark, "report_snapshot")
+    stored = {name: read_table(spark, data_dir, name) for name in ("profile_snapshot", "event_snapshot")}
+    members = snapshot_members(stored["profile_snapshot"])
+    before = stored["event_snapshot"].filter(F.col("year") <= through_year)
+    write_tables(stored | {"yearly_metrics": metrics.yearly_metrics(members, before, AS_OF_YEAR),
+                           "yearly_metrics_by_gender": metrics.yearly_metrics_by_gender(members, before)}, saved)
+    wanted = {k: plan.SNAPSHOT_SCHEMAS[k] for k in ("yearly_metrics", "yearly_metrics_by_gender")}
+    read = read_tables(spark, saved, wanted | {name: TABLE_SCHEMAS[name] for name in stored})
+    report = plan.report_from_snapshot(read.pop("profile_snapshot"), read.pop("event_snapshot"), read).tables
+    series = metrics.yearly_metric_series(report["yearly_metrics"], None, None)
+    return plan.report_figures({
+        "yearly_metrics": series,
+        "yearly_metrics_by_gender": report["yearly_metrics_by_gender"],
+        "gender_share": report["gender_share"].withColumn("year", F.lit(MAX_YEAR)),
+        "top_n_by_year": report["top3"],
+        "top_n_by_year_gender": report["top2_by_gender"],
+        "podium_points": report["podium_points"],
+        "points_distribution": report["points_distribution"],
+    })
+
+
 def save_metrics(spark: SparkSession, data_dir: str, target: str) -> None:
     """Save the yearly metrics, overall and by gender, of the stored tables."""
     members = snapshot_members(read_table(spark, data_dir, "profile_snapshot"))

@@ -31,18 +31,19 @@ def points_by(events: DataFrame, groups: Sequence[str], key: str = "name") -> Da
     )
 
 
-def gendered_points(events: DataFrame, members: DataFrame, key: str = "name") -> DataFrame:
-    """Summed points per (year, gender, key); gender from the event's member.
+def gendered_points(events: DataFrame, members: DataFrame, key: str = "name",
+                    groups: Sequence[str] = ()) -> DataFrame:
+    """Summed points per (year, groups..., gender, key); gender from the event's member.
 
     Events are summed per (link, key, year) before the join, so the join sees
     one row per member-year rather than every event.  Empty when either input
     is empty.
     """
-    per_link = events.filter(F.col("year").isNotNull()).groupBy("link", key, "year").agg(
+    per_link = events.filter(F.col("year").isNotNull()).groupBy(*groups, "link", key, "year").agg(
         F.coalesce(F.sum("points"), F.lit(0)).alias("points")
     )
     with_gender = attach_gender(per_link, members.select("link", "gender"))
-    summed = points_by(with_gender, ["gender"], key)
+    summed = points_by(with_gender, [*groups, "gender"], key)
     return summed.filter(members.exists())
 
 

@@ -231,6 +231,7 @@ def yearly_metrics_by_gender(
     events: DataFrame,
     keep_unknown: bool = False,
     unknown: str = "unknown",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The yearly metrics in long form ``(year, gender, metric, value)``.
 
@@ -240,21 +241,23 @@ def yearly_metrics_by_gender(
     ``unknown``; by default events whose gender is not listed are dropped, so
     the result may sum to less than ``yearly_metrics``; with ``keep_unknown``
     every event counts.  Without any event only the two account metrics appear.
+    With ``by``, columns of both inputs, each group is treated on its own.
     """
+    by = list(by)
     dated = members.filter(F.col("signup_year").isNotNull())
-    signups = dated.groupBy(F.col("signup_year").alias("year"), "gender").agg(
+    signups = dated.groupBy(*by, F.col("signup_year").alias("year"), "gender").agg(
         F.count(F.lit(1)).alias("signups")
     )
     # Sum per (link, year) before the join: the join then sees at most one row
     # per member and year, however many events a busy member has.
-    per_link = events.filter(F.col("year").isNotNull()).groupBy("link", "year").agg(
+    per_link = events.filter(F.col("year").isNotNull()).groupBy(*by, "link", "year").agg(
         F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
         _count_type(events, "exercise").alias("exercises"),
         _count_type(events, "problem").alias("problems"),
     )
     per_gender = (
         attach_gender(per_link, dated.select("link", "gender"), default=unknown)
-        .groupBy("year", "gender")
+        .groupBy(*by, "year", "gender")
         .agg(
             F.sum("points").alias("points"),
             F.sum("exercises").alias("exercises"),
@@ -263,27 +266,27 @@ def yearly_metrics_by_gender(
     )
     zero = F.lit(0).cast("long")
     facts = signups.select(
-        "year", "gender", F.col("signups").cast("long").alias("n"),
+        *by, "year", "gender", F.col("signups").cast("long").alias("n"),
         zero.alias("p"), zero.alias("ex"), zero.alias("pr"), F.lit(True).alias("is_member"),
     ).unionByName(
         per_gender.select(
-            "year", "gender", zero.alias("n"),
+            *by, "year", "gender", zero.alias("n"),
             F.col("points").cast("long").alias("p"),
             F.col("exercises").cast("long").alias("ex"),
             F.col("problems").cast("long").alias("pr"),
             F.lit(False).alias("is_member"),
         )
     )
-    cells = facts.groupBy("year", "gender").agg(
+    cells = facts.groupBy(*by, "year", "gender").agg(
         F.sum("n").alias("n"), F.sum("p").alias("p"), F.sum("ex").alias("ex"),
         F.sum("pr").alias("pr"),
         F.max("is_member").alias("has_members"),
         F.max(~F.col("is_member")).alias("has_events"),
     )
-    # The cells are at most years x genders, so one row can gather them all;
+    # A group's cells are at most years x genders, so one row can gather them;
     # the spine, the gender list and the values then come from a single
     # aggregation of the inputs.
-    whole = cells.agg(
+    whole = cells.groupBy(*by).agg(
         F.collect_set(F.when(F.col("has_members"), F.col("gender"))).alias("genders"),
         F.min("year").alias("lo"),
         F.max("year").alias("hi"),
@@ -297,39 +300,41 @@ def yearly_metrics_by_gender(
     else:
         whole = whole.filter(F.col("n_member_keys") > 0)
     grid = whole.select(
+        *by,
         F.explode(F.sequence("lo", "hi")).alias("year"),
         "genders",
         "items",
         (F.col("n_event_keys") > 0).alias("has_events"),
-    ).select("year", F.explode("genders").alias("gender"), "items", "has_events")
+    ).select(*by, "year", F.explode("genders").alias("gender"), "items", "has_events")
     hit = F.try_element_at(
         F.filter("items", lambda it: (it["year"] == F.col("year")) & (it["gender"] == F.col("gender"))),
         F.lit(1),
     )
     dense = grid.select(
-        "year", "gender", "has_events",
+        *by, "year", "gender", "has_events",
         F.coalesce(hit["n"], zero).alias("signups"),
         F.coalesce(hit["p"], zero).alias("points"),
         F.coalesce(hit["ex"], zero).alias("exercises"),
         F.coalesce(hit["pr"], zero).alias("problems"),
     )
-    by = ["gender"]
+    own = [*by, "gender"]
     wide = dense.select(
+        *by,
         "year",
         "gender",
         "has_events",
         F.col("signups").cast("long").alias("signups_per_year"),
-        _running("signups", by).cast("long").alias("cumulative_accounts_eoy"),
+        _running("signups", own).cast("long").alias("cumulative_accounts_eoy"),
         F.col("points").cast("long").alias("points_gained_per_year"),
-        _running("points", by).cast("long").alias("cumulative_points_eoy"),
+        _running("points", own).cast("long").alias("cumulative_points_eoy"),
         F.col("exercises").cast("long").alias("exercises_completed_per_year"),
-        _running("exercises", by).cast("long").alias("cumulative_exercises_eoy"),
+        _running("exercises", own).cast("long").alias("cumulative_exercises_eoy"),
         F.col("problems").cast("long").alias("problems_solved_per_year"),
-        _running("problems", by).cast("long").alias("cumulative_problems_eoy"),
+        _running("problems", own).cast("long").alias("cumulative_problems_eoy"),
     )
-    long = wide.unpivot(["year", "gender", "has_events"], METRIC_COLUMNS, "metric", "value")
+    long = wide.unpivot([*by, "year", "gender", "has_events"], METRIC_COLUMNS, "metric", "value")
     return long.filter(F.col("has_events") | F.col("metric").isin(_ACCOUNT_METRICS)).select(
-        F.col("year").cast("int"), "gender", "metric", F.col("value").cast("long")
+        *by, F.col("year").cast("int"), "gender", "metric", F.col("value").cast("long")
     )
 
 

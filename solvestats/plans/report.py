@@ -9,6 +9,7 @@ because every table of the report reads them.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,53 @@ def build_report_from_pages(site_pages: DataFrame, country_id: int | None = None
     )
 
 
+def report_figures(tables: dict[str, DataFrame], by: tuple[str, ...] = ()) -> DataFrame:
+    """Report tables of different columns as one table, a row for each figure.
+
+    ``report_table`` is the table's name, ``item`` the figure's (a metric, a
+    value column, or the rank of a ``name``) and ``gender`` is ``all`` where a
+    table has none.  ``by`` names columns that every table has.
+    """
+    parts = []
+    for table, df in tables.items():
+        kept = [c for c in (*by, "year", "gender", "name", "metric", "rank") if c in df.columns]
+        if "metric" in kept:
+            value = "share_pct" if "share_pct" in df.columns else "value"
+            long = df.withColumnsRenamed({"metric": "item", value: "figure"})
+        elif "rank" in kept:
+            long = df.withColumn("item", F.col("rank").cast("string")).withColumnRenamed("points_gained", "figure")
+        else:
+            values = [F.col(c).cast("double").alias(c) for c in df.columns if c not in kept]
+            long = df.select(*kept, *values).unpivot(kept, [c for c in df.columns if c not in kept], "item", "figure")
+        parts.append(long.select(
+            *by, F.lit(table).alias("report_table"), F.col("year").cast("int").alias("year"),
+            (F.col("gender") if "gender" in kept else F.lit("all")).alias("gender"), "item",
+            (F.col("name") if "name" in kept else F.lit(None).cast("string")).alias("name"),
+            F.col("figure").cast("double").alias("value"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def country_tables(members: DataFrame, activity: DataFrame, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
+    """Yearly metrics and leaders of every country, each from its own members.
+
+    ``members`` has one row per link, with ``country_id`` and ``signup_year``;
+    an event counts for the country of its link's member.  Every table has
+    ``country_id``, and each country has its own range of years.
+    """
+    by = ["country_id"]
+    # Summed first, so that a busy member joins with a few rows a year.
+    events = cut_lineage(
+        metrics.compact_events(activity).join(members.select("link", "country_id"), "link"), "country_events")
+    return {
+        "yearly_metrics": metrics.yearly_metrics(members, events, as_of_year, by=by),
+        "yearly_metrics_by_gender": metrics.yearly_metrics_by_gender(members, events, by=by),
+        "top_n_by_year": leaderboards.top_n(leaderboards.points_by(events, by), 3, by),
+        "top_n_by_year_gender": leaderboards.top_n(
+            leaderboards.gendered_points(events, members, groups=by), 2, [*by, "gender"]),
+    }
+
+
 # Tables a saved snapshot holds: no charts and no podiums.
 SNAPSHOT_TABLES = (
     "members",

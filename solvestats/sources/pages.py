@@ -45,12 +45,14 @@ def fetch_summary(site_pages: DataFrame) -> DataFrame:
     ``last_status`` is the status of a latest row; among several latest rows
     the larger status.
     """
-    return site_pages.groupBy("url").agg(
+    # Success is worked out where a fetch is read, so no HTML is sorted.
+    fetches = site_pages.select("url", "status", "fetched_at", is_success().alias("success"))
+    return fetches.groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.max_by(F.col("status"), F.struct("fetched_at", "status")).alias("last_status"),
-        F.max(is_success()).alias("has_success"),
+        F.max("success").alias("has_success"),
     )
 
 
