@@ -47,6 +47,8 @@ HUBS = 8
 # Hubs, and near members, that each member of a large node is compared with,
 # and how many if even the nearest may be below the threshold.
 CLOSEST, CLOSEST_AT_EDGE = 2, 12
+# The filter that picks out texts has 2,048 pages of 4 KB: 8 MB for any corpus.
+FILTER_PAGES, PAGE_BITS = 2_048, 32_768
 
 _TOKENS = np.random.default_rng(92_821).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -234,6 +236,21 @@ def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
     return nodes.mapInArrow(compare, "a long, b long, agree int").groupBy("a", "b").agg(F.first("agree").alias("agree"))
 
 
+def _mostly_in(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``doc`` is in ``docs``, and a few others.
+
+    A bitmap of hashed ids goes to every task, so no text is shuffled.  The more
+    ids there are, the more other texts pass; none of the wanted ones is lost.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(FILTER_PAGES * PAGE_BITS))
+    page, bit = F.floor(place / PAGE_BITS), place % PAGE_BITS
+    # Dealt by page before they are set, or every task would send all pages.
+    bits = docs.select(page.alias("page"), bit.alias("bit")).distinct().repartition("page").groupBy("page").agg(
+        F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(bits), (page == F.col("page")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,8 +287,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc").alias("doc"), F.first("marks").alias("marks"), F.first("nodes").alias("nodes"))
     most = max(LARGE_NODE, signed.count() // HEAVY_SHARE)
     pairs = written(_candidates(sets, percent, most), "likely_pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    suspects = written(texts.join(involved, "doc", "left_semi"), "likely_texts")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+    suspects = written(_mostly_in(texts, involved), "likely_texts")
 
     # Each document's most similar partner; equal ones meet at the smallest.
     either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))

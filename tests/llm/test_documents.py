@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from solvestats.llm import decision_list, licenses, packing, piece_codec, secrets, set_join, sharding
 
 
@@ -42,6 +43,15 @@ def test_similarity_join_finds_links_of_a_dense_group(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_filter_loses_no_wanted_text(spark):
+    texts = spark.range(-5000, 5000).select(F.col("id").alias("doc"), F.lit("x").alias("text"))
+    wanted = {-5000, -1, 0, 1, 7, 4999}
+    docs = spark.createDataFrame([(d,) for d in wanted for _ in range(3)], "doc long")
+    passed = [r.doc for r in set_join._mostly_in(texts, docs).collect()]
+    assert wanted <= set(passed) and len(passed) <= len(wanted) + 2
+    assert set_join._mostly_in(texts, docs.limit(0)).count() == 0
+
+
 def test_secrets(spark, docs, no_docs):
     # Made-up credentials.
     text = "é Token=\"abcdefgh1\" password: short AKIA" + "A1" * 8 + " " + "0f" * 20 + " ghp_" + "Abc1" * 7
