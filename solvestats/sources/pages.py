@@ -76,14 +76,15 @@ def damaged_pages(site_pages: DataFrame) -> DataFrame:
 
     Trailing white space is ignored and the comparison ignores case; empty
     HTML is damaged.  ``html_chars`` is the length in code points.  Both are
-    worked out where a fetch is read, so no HTML is shuffled.
+    worked out where a fetch is read, so no HTML is sorted or shuffled.
     """
     tail = F.lower(F.regexp_replace("html", r"(?U)\s+$", ""))
-    state = F.struct(
+    fetches = site_pages.filter(is_success()).select(
+        "url",
+        "fetched_at",
         (~F.coalesce(tail.endswith("</html>"), F.lit(False))).alias("damaged"),
         code_point_length(F.col("html")).alias("html_chars"),
-        "fetched_at",
     )
-    latest = site_pages.filter(is_success()).groupBy("url").agg(
-        F.max_by(state, F.col("fetched_at")).alias("p"))
+    state = F.struct("damaged", "html_chars", "fetched_at")
+    latest = fetches.groupBy("url").agg(F.max_by(state, F.col("fetched_at")).alias("p"))
     return latest.filter("p.damaged").select("url", "p.fetched_at", "p.html_chars")

@@ -4,9 +4,14 @@ shuffle, and filters reach the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from solvestats.jobs import cells, snapshot
+from solvestats.operators.listings import missing_profile_pages
+from solvestats.sources.pages import damaged_pages, failed_fetches
+from solvestats.sources.tables import read_table
 
 from conftest import data_dir
 
@@ -58,3 +63,12 @@ def test_year_filter_reaches_scan(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(snapshot.active_members_per_year(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<link:string,year:int>" in plan
+
+
+def test_fetch_checks_shuffle_no_html(spark):
+    fetches = read_table(spark, data_dir("sf0.001"), "site_pages")
+    roster = spark.createDataFrame([], "link string, name string, country_id long")
+    for df in (failed_fetches(fetches), damaged_pages(fetches), missing_profile_pages(roster, fetches)):
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\b[^\n]*\nInput[^\n]*", plan, re.M)
+        assert moved and not any("html#" in step for step in moved), plan
