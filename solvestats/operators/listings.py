@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from solvestats.config import DEFAULT_SITE, SiteConfig
 from solvestats.operators.extract import parse_all_listings, query_param
-from solvestats.session import cut_lineage
+from solvestats.session import cut_lineage, new_run_dir, path_join
 from solvestats.sources.pages import fetch_summary
 
 
@@ -87,40 +87,31 @@ def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
                       parsed: DataFrame | None = None) -> DataFrame:
     """Pages reachable from each country's first page, with the fewest link steps.
 
-    A breadth-first search over the page graph: each round joins the
-    frontier to the edges and drops pages already reached.  Rounds run until
-    the frontier is empty (their number is the longest shortest path, bounded
-    by the pages of the largest country); every round's new pages are
-    written to the shared checkpoint folder, so lineage stays short and a lost
-    executor costs at most one round.
+    A breadth-first search over the page graph: each round joins the pages
+    found last to the edges and drops pages already reached.  Rounds run until
+    one finds nothing (their number is the longest shortest path, bounded by
+    the pages of the largest country).  All rounds write into one folder of
+    the shared storage, partitioned by depth, so a round reads one table and
+    a lost executor costs at most one round.
     """
     nodes, edges = pagination_edges(current, site, parsed)
     edges = cut_lineage(edges, "pagination_edges")
-    frontier = cut_lineage(
-        nodes.filter(F.col("page") == 1).select("country_id", "page", F.lit(0).alias("depth")),
-        "pagination_round",
-    )
-    # Each round's new pages are written once; the reached set is the union
-    # of those small written tables, so lineage stays one scan per round.
-    rounds = [frontier]
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        reached = rounds[0]
-        for r in rounds[1:]:
-            reached = reached.unionByName(r)
+    spark = edges.sparkSession
+    folder = new_run_dir(spark, "pagination_search")
+    step, depth = nodes.filter(F.col("page") == 1).select("country_id", "page"), 0
+    while True:
+        step.write.parquet(path_join(folder, f"depth={depth}"))
+        reached = spark.read.schema("country_id long, page int, depth int").parquet(folder)
+        last = reached.filter(F.col("depth") == depth)
+        if last.isEmpty():
+            break
         step = (
-            frontier.join(edges, ["country_id", "page"])
+            last.join(edges, ["country_id", "page"])
             .select("country_id", F.col("to_page").alias("page"))
             .distinct()
-            .join(reached.select("country_id", "page"), ["country_id", "page"], "left_anti")
-            .select("country_id", "page", F.lit(depth).alias("depth"))
+            .join(reached, ["country_id", "page"], "left_anti")
         )
-        frontier = cut_lineage(step, "pagination_round")
-        rounds.append(frontier)
-    reached = rounds[0]
-    for r in rounds[1:]:
-        reached = reached.unionByName(r)
+        depth += 1
     return reached.select(
         F.col("country_id").cast("long"), F.col("page").cast("int"), F.col("depth").cast("int")
     )
