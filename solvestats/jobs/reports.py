@@ -1,5 +1,5 @@
-"""Report queries: each builds a report, writes its tables and returns its
-manifest, one row per table with the table's name, row count and path."""
+"""Report queries: each builds a report and writes its tables.  They return the
+report's figures, or a manifest with each table's name, row count and path."""
 
 from __future__ import annotations
 
@@ -28,10 +28,34 @@ def _written(spark: SparkSession, tables: dict[str, DataFrame], target: str) ->
     return plan.manifest(spark, _stored(spark, tables, paths), paths)
 
 
-def build_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full report from stored pages, over every country found on the listings."""
-    rep = plan.build_report_from_pages(read_table(spark, data_dir, "site_pages"))
-    return _written(spark, rep.present(), new_run_dir(spark, "country_report"))
+def build_country_report(spark: SparkSession, data_dir: str, country_id: int | None = None,
+                         target: str | None = None) -> DataFrame:
+    """One country's full report from stored pages.
+
+    Without ``country_id`` it is the country whose listing claims the most
+    members (the smallest id of several).  All tables, members and activity
+    among them, are written below ``target`` (by default a new folder in the
+    shared storage); the yearly metrics, leaders and top names are returned as
+    one table with a row for each figure.
+    """
+    site_pages = read_table(spark, data_dir, "site_pages")
+    if country_id is None:
+        sizes = extract.listing_sizes(current_pages(site_pages, extract.parse_parallelism(spark)))
+        largest = sizes.orderBy(F.desc_nulls_last("country_count"), "country_id").first()
+        # No country has this id, so a site without listings gives an empty report.
+        country_id = largest.country_id if largest else -1
+    tables = plan.build_report_from_pages(site_pages, country_id).present()
+    target = target or new_run_dir(spark, "country_report")
+    paths = {name: path_join(target, name) for name in write_tables(tables, target)}
+    stored = _stored(spark, tables, paths)
+    figures = plan.report_figures({
+        "yearly_metrics": metrics.yearly_metric_series(stored["yearly_metrics"], None, None),
+        "yearly_metrics_by_gender": stored["yearly_metrics_by_gender"],
+        "top_n_by_year": stored["top3"],
+        "top_n_by_year_gender": stored["top2_by_gender"],
+    })
+    return figures.select(F.lit(country_id).cast("long").alias("country_id"), "*").withColumn(
+        "value", F.col("value").cast("long"))
 
 
 def write_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,21 @@ def test_each_country_equals_a_run_on_that_country_alone(spark):
         assert normalise(spark_rows(mine)) == normalise(spark_rows(want))
 
 
+def test_report_of_one_country(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    sizes = pages.listing_sizes(spark, folder).collect()
+    largest = min(sizes, key=lambda r: (-(r.country_count or 0), r.country_id)).country_id
+    every = reports.country_reports(spark, folder).cache()
+    other = every.filter(F.col("country_id") != largest).select(F.min("country_id")).first()[0]
+    for country, got in [(largest, reports.build_country_report(spark, folder, target=str(tmp_path / "report"))),
+                         (other, reports.build_country_report(spark, folder, other))]:
+        want = every.filter(F.col("country_id") == country)
+        assert got.columns == want.columns and normalise(spark_rows(got)) == normalise(spark_rows(want))
+    members = spark.read.parquet(str(tmp_path / "report" / "members"))
+    assert {r.country_id for r in members.select("country_id").distinct().collect()} == {largest}
+    assert reports.build_country_report(spark, folder, -5).count() == 0
+
+
 def test_summaries_add_up_to_all_members_and_events(spark):
     folder = data_dir("sf0.001")
     rows = reports.report_summary_from_pages(spark, folder).collect()
