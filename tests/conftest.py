@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the stored test tables.
-
-TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 data
-sets (and the small ``odd`` set with nulls and repeats); it has no default.
-"""
+"""Shared fixtures: one local Spark session and fresh folders."""
 
 from __future__ import annotations
 
@@ -13,17 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="solvestats-tests-")

@@ -1,13 +1,29 @@
-"""Comparison helpers: rows as sorted, normalised tuples."""
+"""The stored test tables, and rows as sorted, normalised tuples to compare.
+
+TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 data
+sets (and the small ``odd`` set with nulls and repeats); it has no default.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 from solvestats import schemas
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(data_root(), name)
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

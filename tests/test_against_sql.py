@@ -7,8 +7,7 @@ import pytest
 from solvestats.jobs import cells, pages, reports, snapshot, streams
 from solvestats.oracles import oracle_queries
 
-from conftest import data_dir
-from helpers import duck_connection, normalise, spark_rows
+from helpers import data_dir, duck_connection, normalise, spark_rows
 
 JOB_MODULES = (snapshot, cells, pages, streams, reports)
 SQL = oracle_queries()

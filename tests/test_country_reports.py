@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import normalise, spark_rows
+from helpers import data_dir, normalise, spark_rows
 from solvestats.jobs import pages, reports, snapshot
 from solvestats.operators import leaderboards, metrics
 from solvestats.operators.members import with_signup_year_from_date

@@ -16,7 +16,7 @@ import pytest
 
 from solvestats.jobs import pages
 
-from conftest import data_dir
+from helpers import data_dir
 
 MONTHS = ["janvier", "février", "mars", "avril", "mai", "juin", "juillet", "août", "septembre",
           "octobre", "novembre", "décembre"]

@@ -10,7 +10,7 @@ from solvestats.operators import metrics
 from solvestats.operators.members import snapshot_members
 from solvestats.sources.tables import read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 SETS = ["sf0.01", "odd"]
 

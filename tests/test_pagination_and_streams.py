@@ -12,8 +12,7 @@ import pytest
 
 from solvestats.jobs import cells, pages, snapshot, streams
 
-from conftest import data_dir
-from helpers import normalise, spark_rows
+from helpers import data_dir, normalise, spark_rows
 
 BASE = "https://www.exerciseur.example/users"
 

@@ -13,7 +13,7 @@ from solvestats.operators.listings import missing_profile_pages
 from solvestats.sources.pages import damaged_pages, failed_fetches
 from solvestats.sources.tables import read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
 PAIRING_NODES = ("NestedLoopJoin", "CartesianProduct")

@@ -11,8 +11,7 @@ import pytest
 from solvestats.jobs import cells, pages, reports, snapshot, streams
 from solvestats.session import path_join
 
-from conftest import data_dir
-from helpers import normalise, spark_rows
+from helpers import data_dir, normalise, spark_rows
 
 
 @pytest.mark.parametrize("name", ["stream_site_pages", "stream_clean_activity", "stream_activity_per_year"])
