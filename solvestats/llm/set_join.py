@@ -8,12 +8,13 @@ to their similarity, so near copies travel together and others part.  Nodes
 that have become small are compared exhaustively; ``TREES`` repetitions bring
 the chance of missing a pair at the threshold below one in ten thousand.
 
-Equal sets are merged beforehand and count once.  A node that stays large
-holds near copies of one text.  Each of its members is compared with the
-nearest of those closest to the group's common form and with its own nearest
-members, which joins the group without going through all pairs.  Nodes that
-would hold too much of the corpus for one task are split further before they
-are formed.
+Equal sets are merged beforehand and count once.  A node that stays large at
+full depth mostly holds near copies of one text.  Each of its members is first
+compared with the nearest of those closest to the group's common form and with
+its own nearest members, which joins most of the group without going through
+all pairs.  Then all members that are still in different groups are compared.
+Nodes too large for one task are dealt into blocks, and every two blocks that
+may hold different groups meet.
 
 Comparisons within nodes use signatures; every link is then confirmed on the
 full shingle sets.  First each document's most similar partner is checked,
@@ -110,7 +111,11 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 def _in_nodes(sets: DataFrame, most: int) -> DataFrame:
     """One row per set and tree: its node, of about ``most`` sets or fewer,
-    and those at deeper levels."""
+    and those at deeper levels.
+
+    Nodes larger than that at full depth are dealt into several;
+    ``_between_groups`` compares their members across these.
+    """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = np.frombuffer(b"".join(batch["nodes"].to_pylist()), np.int64).reshape(-1, DEPTH)
@@ -128,9 +133,10 @@ def _in_nodes(sets: DataFrame, most: int) -> DataFrame:
 
     placed = placed.join(heavy(placed, "k0", "in_k0"), "k0", "left")
     placed = placed.join(heavy(placed.filter("in_k0 IS NOT NULL"), "k1", "in_k1"), "k1", "left")
-    # What is still too large at the second level is dealt into several nodes.
-    part = F.xxhash64("k2", F.pmod(F.xxhash64("doc", "k2"), F.ceil(F.col("in_k1") / most)))
-    node = F.when(F.col("in_k0").isNull(), F.col("k0")).when(F.col("in_k1").isNull(), F.col("k1")).otherwise(part)
+    placed = placed.join(heavy(placed.filter("in_k1 IS NOT NULL"), "k2", "in_k2"), "k2", "left")
+    part = F.xxhash64("k2", F.pmod(F.xxhash64("doc", "k2"), F.ceil(F.col("in_k2") / most)))
+    node = (F.when(F.col("in_k0").isNull(), F.col("k0")).when(F.col("in_k1").isNull(), F.col("k1"))
+            .when(F.col("in_k2").isNull(), F.col("k2")).otherwise(part))
     return placed.select("doc", "n_shingles", "marks", node.alias("node"), "k1", "k2")
 
 
@@ -203,9 +209,30 @@ class _Comparer:
         for at in np.flatnonzero(members > SMALL_NODE):
             yield self._large(docs, sizes, marks, order[start[at]:start[at] + members[at]])
 
-
-def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
-    """Likely pairs ``a`` > ``b`` with the number of agreeing tokens."""
+    def between(self, docs, sizes, marks, keys):
+        """``keys``: the node, its rows together, and the group of each row.
+        Goes through all pairs of a node whose members are in different groups."""
+        node, group = keys
+        bounds = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
+        for first, end in zip(bounds[:-1], bounds[1:]):
+            _, which, members = np.unique(group[first:end], return_inverse=True, return_counts=True)
+            # The largest group comes last; nothing within it is compared.
+            largest = which == members.argmax()
+            own = first + np.argsort(largest, kind="stable")
+            columns = np.ascontiguousarray(marks[own].T)
+            for i in range(0, int((~largest).sum()), 64):
+                agree = np.zeros((len(own[i:i + 64]), len(own) - i), np.uint8)
+                for column in columns:
+                    agree += column[i:i + 64, None] == column[None, i:]
+                x, y = np.nonzero(agree >= self.least)
+                a, b = own[i + x], own[i + y]
+                apart = (x < y) & (group[a] != group[b])
+                yield self._likely(docs, sizes, marks, a[apart], b[apart])
+
+
+def _compared(nodes: DataFrame, percent: int, find, keys: list[str]) -> DataFrame:
+    """Pairs ``a`` > ``b`` that ``find``, a method of ``_Comparer``, yields for
+    the rows of each ``node``, with the number of agreeing tokens."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comparer, held = _Comparer(percent), []
 
@@ -214,8 +241,7 @@ def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
                 return
             docs, sizes = table["doc"].to_numpy(), table["n_shingles"].to_numpy()
             marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(docs), -1)
-            keys = [table[k].to_numpy() for k in ("node", "k1", "k2")]
-            for a, b, agree in comparer.pairs(docs, sizes, marks, keys):
+            for a, b, agree in find(comparer, docs, sizes, marks, [table[k].to_numpy() for k in keys]):
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.maximum(docs[a], docs[b])), pa.array(np.minimum(docs[a], docs[b])),
@@ -232,8 +258,48 @@ def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    nodes = _in_nodes(sets, most).repartition("node").sortWithinPartitions("node")
-    return nodes.mapInArrow(compare, "a long, b long, agree int").groupBy("a", "b").agg(F.first("agree").alias("agree"))
+    together = nodes.repartition("node").sortWithinPartitions("node")
+    return together.mapInArrow(compare, "a long, b long, agree int").groupBy("a", "b").agg(F.first("agree").alias("agree"))
+
+
+def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """Likely pairs of all small nodes, and the closest of larger ones."""
+    return _compared(_in_nodes(sets, most), percent, _Comparer.pairs, ["node", "k1", "k2"])
+
+
+def _between_groups(sets: DataFrame, groups: DataFrame, percent: int, most: int, above: int) -> DataFrame:
+    """All likely pairs of different ``groups`` in nodes that hold more than
+    ``above`` sets at full depth.
+
+    A node of more than ``most`` sets is dealt into blocks, those of its largest
+    group apart from the others.  Every two blocks meet in one task, except two
+    of the largest group, so a node of near copies is not squared.
+    """
+    def last(tree):
+        return F.xxhash64(F.substr("nodes", (tree * DEPTH + DEPTH - 1) * 8 + 1, F.lit(8)))
+
+    rows = sets.join(groups.toDF("doc", "group"), "doc", "left").select(
+        "doc", "n_shingles", "marks", F.coalesce("group", "doc").alias("group"),
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), last)).alias("full"))
+    mixed = written(
+        rows.groupBy("full").agg(F.count(F.lit(1)).alias("members"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .filter((F.col("members") > above) & (F.col("low") != F.col("high"))).select("full", "members"), "mixed_nodes")
+    rows = rows.join(mixed, "full")
+    # At most TREES * HEAVY_SHARE nodes hold so many of the documents.
+    largest = F.broadcast(
+        rows.filter(F.col("members") > most).groupBy("full", "group").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("full").agg(F.max(F.struct("n", "group")).alias("largest")))
+    inside = F.coalesce(F.col("group") == F.col("largest.group"), F.lit(False))
+    n_inside = F.coalesce("largest.n", F.lit(0))
+    rows = rows.join(largest, "full", "left").select(
+        "full", "doc", "n_shingles", "marks", "group", inside.alias("inside"), F.xxhash64("doc", "full").alias("deal"),
+        F.ceil(n_inside / most).alias("first"), F.ceil((F.col("members") - n_inside) / most).alias("others"))
+    block = F.when(F.col("inside"), F.expr("pmod(deal, first)")).otherwise(F.expr("first + pmod(deal, others)"))
+    met = F.explode(F.sequence(F.when(F.col("inside"), F.col("first")).otherwise(0), F.expr("first + others - 1")))
+    rows = rows.withColumn("block", block).withColumn("met", met)
+    node = F.xxhash64("full", F.least("block", "met"), F.greatest("block", "met"))
+    return _compared(rows.select("doc", "n_shingles", "marks", "group", node.alias("node")),
+                     percent, _Comparer.between, ["node", "group"])
 
 
 def _mostly_in(texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -283,12 +349,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(doc_key().alias("doc"), "text")
     signed = written(_signatures(texts, words), "shingle_signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
-    sets = signed.filter("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("doc").alias("doc"), F.first("marks").alias("marks"), F.first("nodes").alias("nodes"))
+    sets = written(signed.filter("n_shingles > 0").groupBy(*same_set).agg(
+        F.min("doc").alias("doc"), F.first("marks").alias("marks"), F.first("nodes").alias("nodes")), "distinct_sets")
     most = max(LARGE_NODE, signed.count() // HEAVY_SHARE)
     pairs = written(_candidates(sets, percent, most), "likely_pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
-    suspects = written(_mostly_in(texts, involved), "likely_texts")
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        return written(_mostly_in(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc"))), "likely_texts")
+
+    suspects = texts_of(pairs)
 
     # Each document's most similar partner; equal ones meet at the smallest.
     either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
@@ -303,6 +372,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = first.unionByName(written(_confirmed(apart, suspects, words, percent), "links"))
     groups = connected_components(links)
 
+    # Large nodes again, for links between groups that the closest pairs left apart.
+    missed = written(_between_groups(sets, groups, percent, most, most), "pairs_between_groups")
+    links = groups.toDF("a", "b").unionByName(written(_confirmed(missed, texts_of(missed), words, percent), "links"))
+    groups = connected_components(links)
+
     member = signed.select("doc", *same_set).join(
         sets.select(*same_set, F.col("doc").alias("first_copy")), same_set, "left")
     placed = member.join(groups, F.coalesce("first_copy", "doc") == F.col("node"), "left").withColumn(

@@ -24,6 +24,17 @@ def test_near_duplicate_groups(docs, no_docs):
     assert set_join.near_duplicates(no_docs).count() == 0
 
 
+def _linked(rows):
+    """Smallest id of each row's group, by comparing all pairs."""
+    sets = [{tuple(t.split()[k:k + 3]) for k in range(len(t.split()) - 2)} for _, t in rows]
+    root = [doc for doc, _ in rows]
+    for a in range(len(rows)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    return {doc: group for (doc, _), group in zip(rows, root)}
+
+
 def test_similarity_join_finds_links_of_a_dense_group(spark):
     # Three hundred copies of one text, each with its own few words replaced.
     rng, words = np.random.default_rng(3), [f"w{i}" for i in range(150)]
@@ -33,14 +44,23 @@ def test_similarity_join_finds_links_of_a_dense_group(spark):
         for at in rng.choice(150, doc % 4, replace=False):
             own[at] = f"x{doc}_{at}"
         rows.append((doc, " ".join(own)))
-    sets = [{tuple(t.split()[k:k + 3]) for k in range(148)} for _, t in rows]
-    root = list(range(300))
-    for a in range(300):
-        for b in range(a):
-            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
     found = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
-    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+    assert {r.doc_id: r.component_id for r in found} == _linked(rows)
+
+
+def test_similarity_join_finds_pairs_in_nodes_too_large_for_a_task(spark, monkeypatch):
+    # Pages on one template, too different to be linked, and a near copy of every third.
+    monkeypatch.setattr(set_join, "LARGE_NODE", 20)
+    rows = []
+    for page in range(300):
+        own = [f"w{i}" for i in range(258)] + [f"p{page}_{i}" for i in range(42)]
+        rows.append((page, " ".join(own)))
+        if page % 3 == 0:
+            rows.append((1000 + page, " ".join([*own[:-22], *(f"q{page}_{i}" for i in range(22))])))
+    want = _linked(rows)
+    assert len(set(want.values())) == 300
+    found = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
 
 
 def test_filter_loses_no_wanted_text(spark):
