@@ -373,7 +373,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = connected_components(links)
 
     # Large nodes again, for links between groups that the closest pairs left apart.
-    missed = written(_between_groups(sets, groups, percent, most, most), "pairs_between_groups")
+    missed = written(_between_groups(sets, groups, percent, most, min(most, SMALL_NODE)), "pairs_between_groups")
     links = groups.toDF("a", "b").unionByName(written(_confirmed(missed, texts_of(missed), words, percent), "links"))
     groups = connected_components(links)
 

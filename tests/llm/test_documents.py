@@ -48,6 +48,19 @@ def test_similarity_join_finds_links_of_a_dense_group(spark):
     assert {r.doc_id: r.component_id for r in found} == _linked(rows)
 
 
+def test_large_nodes_yield_all_likely_pairs_of_different_groups():
+    rng = np.random.default_rng(1)
+    marks = np.tile(rng.integers(0, 256, 48).astype(np.uint8), (200, 1))
+    for row in marks:
+        row[rng.choice(48, rng.integers(0, 24), replace=False)] = rng.integers(0, 256)
+    docs, node = np.arange(200), np.repeat([1, 2], 100)
+    groups, comparer = np.minimum(docs % 8, 3), set_join._Comparer(85)
+    want = {(a, b) for a in range(200) for b in range(a) if node[a] == node[b] and groups[a] != groups[b]
+            and (marks[a] == marks[b]).sum() >= comparer.least}
+    found = comparer.between(docs, np.full(200, 90), marks, [node, groups])
+    assert {(max(p), min(p)) for a, b, _ in found for p in zip(a.tolist(), b.tolist())} == want and len(want) > 1000
+
+
 def test_similarity_join_finds_pairs_in_nodes_too_large_for_a_task(spark, monkeypatch):
     # Pages on one template, too different to be linked, and a near copy of every third.
     monkeypatch.setattr(set_join, "LARGE_NODE", 20)
