@@ -76,24 +76,7 @@ def _extracted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return sizes, listing_page_coverage(sizes, urls, current), members, extract.activity_from_parsed(profiles)
 
 
-def country_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's yearly metrics and leaders, from its own members alone.
-
-    The four tables are written, each once with all countries, and returned as
-    one table with a row for each figure.
-    """
-    _, _, members, activity = _extracted(spark, data_dir)
-    tables = plan.country_tables(members, activity)
-    target = new_run_dir(spark, "country_reports")
-    paths = {name: path_join(target, name) for name in write_tables(tables, target)}
-    figures = plan.report_figures(_stored(spark, tables, paths), by=("country_id",))
-    return figures.withColumn("value", F.col("value").cast("long"))
-
-
-def report_summary_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of each country: members claimed and extracted, listing
-    pages promised and read, events, and the first year of its yearly metrics."""
-    sizes, coverage, members, activity = _extracted(spark, data_dir)
+def _summaries(sizes: DataFrame, coverage: DataFrame, members: DataFrame, activity: DataFrame) -> DataFrame:
     found = members.groupBy("country_id").agg(
         F.count(F.lit(1)).alias("members"), F.min("signup_year").alias("first_signup"))
     solved = activity.groupBy("link").agg(F.count(F.lit(1)).alias("events"), F.min("year").alias("first_event"))
@@ -110,6 +93,33 @@ def report_summary_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def country_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every country's yearly metrics and leaders, from its own members alone.
+
+    Written below ``target`` (by default a new folder in the shared storage),
+    each once with all countries, are these four tables, the members, their
+    activity and a summary of each country.  The yearly metrics and leaders are
+    returned as one table with a row for each figure.
+    """
+    sizes, coverage, members, activity = _extracted(spark, data_dir)
+    tables = plan.country_tables(members, activity)
+    target = target or new_run_dir(spark, "country_reports")
+    write_tables({
+        "members": members,
+        "activity": activity.join(members.select("link", "country_id"), "link", "left"),
+        "summary": _summaries(sizes, coverage, members, activity),
+    }, target)
+    paths = {name: path_join(target, name) for name in write_tables(tables, target)}
+    figures = plan.report_figures(_stored(spark, tables, paths), by=("country_id",))
+    return figures.withColumn("value", F.col("value").cast("long"))
+
+
+def report_summary_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of each country: members claimed and extracted, listing
+    pages promised and read, events, and the first year of its yearly metrics."""
+    return _summaries(*_extracted(spark, data_dir))
+
+
 def report_from_saved_metrics(spark: SparkSession, data_dir: str, through_year: int = 2024) -> DataFrame:
     """A report rebuilt from a snapshot whose metrics are older than its events.
 

@@ -31,6 +31,18 @@ def test_each_country_equals_a_run_on_that_country_alone(spark):
         assert normalise(spark_rows(mine)) == normalise(spark_rows(want))
 
 
+def test_written_reports_hold_members_activity_and_summaries(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    reports.country_reports(spark, folder, str(tmp_path / "reports"))
+    members, activity, summary = (
+        spark.read.parquet(str(tmp_path / "reports" / name)) for name in ("members", "activity", "summary"))
+    rows = summary.collect()
+    assert {r.country_id for r in rows} == {r.country_id for r in pages.listing_sizes(spark, folder).collect()}
+    for table, figure in ((members, "members"), (activity, "events")):
+        counts = {r.country_id: r["count"] for r in table.groupBy("country_id").count().collect()}
+        assert counts == {r.country_id: r[figure] for r in rows if r[figure]}
+
+
 def test_report_of_one_country(spark, tmp_path):
     folder = data_dir("sf0.001")
     sizes = pages.listing_sizes(spark, folder).collect()
