@@ -1,10 +1,10 @@
-"""Removing repeated text by a suffix sort of bounded depth.
+"""Removing repeated text found by grouping hashed windows.
 
 Every byte covered by a string of ``width`` bytes that also starts earlier in
 the corpus is removed, so the first copy of any repeated passage stays and
 later ones go.  Matches never cross documents, and all strings are judged on
 the stored texts, not on what is left of them.  ``repeats`` describes the
-sort.
+search.
 """
 
 from __future__ import annotations

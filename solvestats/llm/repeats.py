@@ -1,16 +1,15 @@
 """Windows of tokens that occur more than once in a corpus, found exactly.
 
-The windows (``width`` tokens each) are sorted like the suffixes of a suffix
-array, but only as deep as the window and only where groups still hold more
-than one member.  Sorting every suffix would move each token many times over,
-so the first digits are chosen to stand for many windows at once:
+The windows (``width`` tokens each) are grouped by hashes, and looked at more
+closely only where groups hold more than one member.  Moving every window would
+move each token many times over, so one hash stands for many windows at once:
 
 1. every window has an *anchor*, the short token sequence inside it with the
    smallest hash.  Equal windows have equal anchors at the same place, and
    neighbouring windows mostly share one, so windows are handled as *runs* of
    neighbours with one anchor (one run for some 25 bytes of text).  Runs are
    grouped by anchor; an anchor seen once ends the search for its windows.
-2. within an anchor's group, runs are ordered by all the tokens they cover.
+2. within an anchor's group, runs are grouped by a hash of all the tokens they cover.
    A run that equals an earlier run repeats it window by window.
 3. where different runs share an anchor (the rims of repeated passages), the
    windows of the first copy of each run are compared one by one.
