@@ -18,6 +18,7 @@ from solvestats.llm import (
     secrets,
     set_join,
     sharding,
+    simhash_index,
     vector_tree,
     window_repeats,
 )
@@ -80,3 +81,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents encoded to SentencePiece ids and decoded again."""
     return piece_codec.encode_documents(_table(spark, data_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints are nearly equal."""
+    return simhash_index.near_duplicate_prints(_table(spark, data_dir, "documents"))
