@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvestats.config import AS_OF_YEAR, DEFAULT_SITE
-from solvestats.operators import extract, listings, metrics
+from solvestats.operators import extract, history, listings, metrics
 from solvestats.operators.members import with_signup_year_from_date
+from solvestats.plans import refresh
 from solvestats.session import cut_lineage, new_run_dir
 from solvestats.sources import pages
 from solvestats.sources.tables import read_parquet, read_table
@@ -118,3 +119,33 @@ def yearly_metrics_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                      F.col("roster_name")))
     events = extract.activity_from_parsed(parsed)
     return metrics.yearly_metrics(members, events, AS_OF_YEAR)
+
+
+# ---- profiles over time -------------------------------------------------------
+
+# Fetches before this time were known when the site was crawled for the first time.
+FIRST_CRAWL_END = "2026-03-16 00:00:00"
+
+
+def member_history_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each profile, with the time for which it held."""
+    parsed = extract.parse_profile_fetches(_site_pages(spark, data_dir), DEFAULT_SITE, with_resolutions=False)
+    return history.profile_versions(extract.members_from_parsed(parsed, DEFAULT_SITE))
+
+
+def activity_with_profile_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its member's name, score and gender at that time."""
+    parsed = cut_lineage(extract.parse_profile_fetches(_site_pages(spark, data_dir), DEFAULT_SITE), "profile_fetches")
+    versions = history.profile_versions(extract.members_from_parsed(parsed, DEFAULT_SITE))
+    latest = parsed.groupBy("link").agg(F.max("fetched_at").alias("fetched_at"))
+    events = extract.activity_from_parsed(parsed.join(latest, ["link", "fetched_at"]), "page_name").drop("name")
+    return history.with_profile_then(events, versions, ["name", "score", "gender"])
+
+
+def refresh_changed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles after two crawls, of which the second parses only changed pages."""
+    fetches = _site_pages(spark, data_dir)
+    store = refresh.parsed_profiles(new_run_dir(spark, "parsed_profiles"))
+    known = fetches.filter(F.col("fetched_at") < F.lit(FIRST_CRAWL_END).cast("timestamp_ntz"))
+    refresh.refresh_profiles(known, store, 1, DEFAULT_SITE)
+    return refresh.refresh_profiles(fetches, store, 2, DEFAULT_SITE)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvestats.config import AS_OF_YEAR, MAX_YEAR
-from solvestats.operators import accounts, cohorts, distribution, leaderboards, metrics, quality
+from solvestats.operators import accounts, cohorts, distribution, leaderboards, metrics, namesakes, quality
 from solvestats.operators.members import attach_gender as _attach_gender
 from solvestats.operators.members import snapshot_members, with_signup_year as _with_year
+from solvestats.plans import summaries
 from solvestats.session import cut_lineage, new_run_dir
 from solvestats.sources.snapshot import load_members, validated_events
 from solvestats.sources.tables import read_table
@@ -326,3 +327,30 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.country_standings(
         _members(spark, data_dir), _events(spark, data_dir), read_table(spark, data_dir, "countries"))
+
+
+# ---- levels, stored summaries and similar names --------------------------------
+
+
+def metrics_by_country_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly metrics overall, by country, by gender and by both, in one table."""
+    return metrics.metrics_by_level(_members(spark, data_dir), _events(spark, data_dir), AS_OF_YEAR)
+
+
+def daily_points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per member and active day, by month, by year and overall."""
+    table = summaries.daily_points_table(new_run_dir(spark, "daily_points"))
+    summaries.summarise_days(_events(spark, data_dir), table, 0)
+    return summaries.points_by_period(table.read(spark))
+
+
+def active_members_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members active in each month and in the twelve months ending with it."""
+    table = summaries.monthly_members_table(new_run_dir(spark, "monthly_members"))
+    summaries.summarise_months(_events(spark, data_dir), table, 0)
+    return summaries.trailing_year(table.read(spark))
+
+
+def likely_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names kept apart by accents, capitals, spaces or one typing error."""
+    return namesakes.likely_namesakes(_profiles(spark, data_dir))

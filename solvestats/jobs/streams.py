@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from solvestats.schemas import TABLE_SCHEMAS
 from solvestats.session import new_run_dir
 from solvestats.sources.tables import read_table, table_path
 from solvestats.streaming import incremental
+from solvestats.streaming.sink import file_stream
 
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
@@ -47,3 +49,18 @@ def stream_activity_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_n_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     source, file = _source(spark, data_dir, "event_snapshot")
     return incremental.stream_top_n_by_year(spark, source, new_run_dir(spark, "stream_top_n_by_year"), 3, file_glob=file)
+
+
+def upsert_activity_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of each profile's latest fetch, which replaces all earlier ones."""
+    source, file = _source(spark, data_dir, "site_pages")
+    return incremental.stream_page_activity(spark, source, new_run_dir(spark, "upsert_activity"), file_glob=file)
+
+
+def stream_yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly metrics, kept current while members and events both arrive."""
+    streams = []
+    for name in ("profile_snapshot", "event_snapshot"):
+        source, file = _source(spark, data_dir, name)
+        streams.append(file_stream(spark, source, TABLE_SCHEMAS[name], file))
+    return incremental.stream_yearly_metrics(spark, *streams, new_run_dir(spark, "stream_yearly_metrics"))

@@ -23,6 +23,7 @@ from solvestats.operators import html as html_reader
 from solvestats.operators.clean import clean_activity
 from solvestats.operators.members import pick_per_key
 from solvestats.session import default_parallelism
+from solvestats.sources.pages import profile_fetches
 
 # Executors run the page readers without needing this package installed.
 cloudpickle.register_pickle_by_value(html_reader)
@@ -36,7 +37,7 @@ def parse_parallelism(spark) -> int:
 
 
 def _parse(pages: DataFrame, kind: str, keep: list[str], with_resolutions: bool = True,
-           key: str | None = None) -> DataFrame:
+           key: list[str] | None = None) -> DataFrame:
     parse_schema = schemas.LISTING_PARSE if kind == "listing" else schemas.PROFILE_PARSE
     fields = [f for f in parse_schema.fields if f.name != "url"]
     out = StructType([pages.schema[c] for c in keep] + fields)
@@ -47,19 +48,23 @@ def _parse(pages: DataFrame, kind: str, keep: list[str], with_resolutions: bool
     # busy and stays deterministic when a task is retried.  When the pages
     # come from ``current_pages(..., parse_parallelism(spark))`` they are
     # already partitioned this way and Spark drops this repartition.
-    spread = pages.repartition(parse_parallelism(pages.sparkSession), key or keep[0])
+    spread = pages.repartition(parse_parallelism(pages.sparkSession), *(key or keep[:1]))
     return spread.select(*keep, "html").mapInArrow(reader, out)
 
 
 def parse_listing_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
     """Listing pages (with their ``url``) parsed into ``options``,
     ``pagination_hrefs`` and ``rows`` arrays; ``keep`` columns pass through."""
-    return _parse(pages, "listing", keep, key="url")
+    return _parse(pages, "listing", keep, key=["url"])
 
 
-def parse_profile_pages(pages: DataFrame, keep: list[str], with_resolutions: bool = True) -> DataFrame:
-    """Profile pages with raw ``page_name``, counters, signup text and resolutions."""
-    return _parse(pages, "profile", keep, with_resolutions)
+def parse_profile_pages(pages: DataFrame, keep: list[str], with_resolutions: bool = True,
+                        key: list[str] | None = None) -> DataFrame:
+    """Profile pages with raw ``page_name``, counters, signup text and resolutions.
+
+    Pages are dealt to tasks by the ``key`` columns, by default the first kept one.
+    """
+    return _parse(pages, "profile", keep, with_resolutions, key)
 
 
 # ---- URLs ----------------------------------------------------------------------
@@ -203,6 +208,16 @@ def _profile_pages(roster: DataFrame, current: DataFrame, site: SiteConfig = DEF
     )
 
 
+def parse_profile_fetches(site_pages: DataFrame, site: SiteConfig = DEFAULT_SITE,
+                          with_resolutions: bool = True) -> DataFrame:
+    """Every successful profile fetch parsed once, copies of a fetch included."""
+    key = ["link", "fetched_at"]
+    fetches = profile_fetches(site_pages, site).select(F.col("url").alias("link"), "fetched_at", "html")
+    # Dealt as for the parse, so that one shuffle serves both.
+    once = fetches.repartition(parse_parallelism(site_pages.sparkSession), *key).dropDuplicates(key)
+    return parse_profile_pages(once, key, with_resolutions, key)
+
+
 def members_from_parsed(parsed: DataFrame, site: SiteConfig = DEFAULT_SITE,
                         fallback_name=None) -> DataFrame:
     """Typed member columns from parsed profile pages."""

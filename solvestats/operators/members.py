@@ -46,7 +46,7 @@ def one_member_per_link(profiles: DataFrame) -> DataFrame:
     """Saved member rows reduced to one per link.
 
     Where a link's rows differ, the greatest score wins, then the smallest
-    name, then the smallest signup date text (nulls last).
+    name, then the smallest signup date text (nulls last), country and gender.
     """
     return pick_per_key(
         profiles,
@@ -58,6 +58,7 @@ def one_member_per_link(profiles: DataFrame) -> DataFrame:
             F.col("name"),
             F.col("signup_date").isNull(),
             F.col("signup_date"),
+            *[F.col(c) for c in ("country_id", "gender") if c in profiles.columns],
         ],
     )
 

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solvestats.config import AS_OF_YEAR, MAX_YEAR, METRIC_COLUMNS, RUNNING_METRICS
+from solvestats.config import AS_OF_YEAR, MAX_YEAR, METRIC_COLUMNS, PER_YEAR_METRICS, RUNNING_METRICS
 from solvestats.operators.members import attach_gender
+from solvestats.session import cut_lineage
 
 _ACCOUNT_METRICS = ["signups_per_year", "cumulative_accounts_eoy"]
 
@@ -338,6 +339,50 @@ def yearly_metrics_by_gender(
     )
 
 
+LEVELS = {"all": [], "country": ["country_id"], "gender": ["gender"], "country_gender": ["country_id", "gender"]}
+
+
+def metrics_by_level(members: DataFrame, events: DataFrame, as_of_year: int = AS_OF_YEAR,
+                     unknown: str = "unknown") -> DataFrame:
+    """The yearly metrics overall, by country, by gender and by both.
+
+    ``members`` has one row per link with ``country_id``, ``gender`` and
+    ``signup_year``.  Events take country and gender from their link's member;
+    those without one have no country.  Undated members and events without a
+    member have the gender ``unknown``.  All groups have the years of the
+    overall series, so every level adds up to the same totals.
+    """
+    placed = members.select("link", "country_id", "signup_year", F.when(F.col("signup_year").isNotNull(), F.col("gender"))
+                            .otherwise(unknown).alias("gender"))
+    acts = sum_activity(
+        activity_by_link_year(events).join(placed.drop("signup_year"), "link", "left")
+        .withColumn("gender", F.coalesce("gender", F.lit(unknown))), ["country_id", "gender"])
+    sums = ["signups", "points_gained", "exercises_completed", "problems_solved"]
+    signups = placed.groupBy("country_id", "gender", F.col("signup_year").alias("year")).agg(F.count(F.lit(1)).alias("signups"))
+    # From here on there is one row per country, gender and year at most.
+    facts = cut_lineage(signups.unionByName(acts.drop("events"), allowMissingColumns=True), "metric_facts")
+    series = yearly_metrics(members.select("signup_year"), None, as_of_year, activity=activity_totals(facts)).select("year")
+
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), *[
+        (F.col(c) if c in by else F.lit(None).cast(facts.schema[c].dataType)).alias(c) for c in ("country_id", "gender")
+    ]) for level, by in LEVELS.items()])
+    each = facts.select(F.explode(levels).alias("group"), "year", *sums).select("group.*", "year", *sums)
+    group = ["level", "country_id", "gender"]
+    grid = each.select(*group).distinct().crossJoin(F.broadcast(series))
+    zeros = grid.select("*", *[F.lit(0).cast("long").alias(c) for c in sums])
+    dense = each.filter("year IS NOT NULL").unionByName(zeros).groupBy(*group, "year").agg(*[F.sum(c).alias(c) for c in sums])
+    named = zip(sums, PER_YEAR_METRICS, RUNNING_METRICS)
+    return dense.select(*group, F.col("year").cast("int"), *[
+        c for own, per_year, running in named
+        for c in (F.col(own).cast("long").alias(per_year), _running(own, group).cast("long").alias(running))])
+
+
+def activity_totals(facts: DataFrame) -> DataFrame:
+    """Activity per year of rows that may also stand for signups."""
+    return facts.filter("points_gained IS NOT NULL").groupBy("year").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("points_gained", "exercises_completed", "problems_solved")])
+
+
 def yearly_metrics_range(yearly: DataFrame, first_year: int | None = 2018,
                          max_year: int | None = MAX_YEAR) -> DataFrame:
     """Yearly metrics limited to a report's years; running totals keep earlier years.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solvestats.config import DEFAULT_SITE, SiteConfig
 from solvestats.functions import code_point_length
 
 
@@ -18,6 +19,12 @@ def is_success(status: str = "status", html: str = "html") -> Column:
     return F.coalesce((F.col(status) == 200) & F.col(html).isNotNull(), F.lit(False))
 
 
+def profile_fetches(site_pages: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Successful fetches of profile URLs (``<base>/users/<digits>``)."""
+    pattern = rf"^\Q{site.users_url}\E/[0-9]+\z"
+    return site_pages.filter(is_success() & F.col("url").rlike(pattern))
+
+
 def current_pages(site_pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per URL with a successful fetch: its latest ``html`` and ``fetched_at``.
 

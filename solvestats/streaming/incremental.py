@@ -17,17 +17,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from solvestats import schemas
 from solvestats.config import DEFAULT_SITE, SiteConfig
 from solvestats.functions import activity_date
 from solvestats.operators.clean import LABEL_KEY_LENGTH, activity_points, activity_type
-from solvestats.operators.extract import members_from_parsed, parse_profile_pages
+from solvestats.operators.extract import activity_from_parsed, members_from_parsed, parse_profile_pages
 from solvestats.operators.leaderboards import top_n
+from solvestats.operators.members import one_member_per_link, snapshot_members
+from solvestats.operators.metrics import activity_per_year, yearly_metrics
 from solvestats.session import path_join
-from solvestats.sources.pages import current_pages, is_success
-from solvestats.streaming.sink import KeyedTable, file_stream, run_to_table
+from solvestats.sources.pages import current_pages, profile_fetches
+from solvestats.streaming.sink import BATCH_COLUMN, KeyedTable, file_stream, run_to_table
 
 
 def _dirs(work_dir: str) -> tuple[str, str]:
@@ -60,12 +62,6 @@ UPSERTED_MEMBERS = StructType(
 )
 
 
-def profile_fetches(batch: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Successful fetches of profile URLs (``<base>/users/<digits>``)."""
-    pattern = "^" + site.users_url.replace(".", r"\.") + "/[0-9]+$"
-    return batch.filter(is_success() & F.col("url").rlike(pattern))
-
-
 def members_of_batch(batch: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Members parsed from a batch's latest profile fetch per URL (no roster)."""
     latest = current_pages(profile_fetches(batch, site)).withColumnRenamed("url", "link")
@@ -94,6 +90,59 @@ def stream_members(spark: SparkSession, source_dir: str, work_dir: str,
     return table.read(spark)
 
 
+# ---- activity from profile fetches -----------------------------------------------
+
+_FETCHES = StructType([StructField("link", StringType()), schemas.SITE_PAGES["fetched_at"]])
+_PAGE_EVENTS = StructType(
+    [
+        StructField("link", StringType()),
+        StructField("event_date", DateType()),
+        StructField("year", IntegerType()),
+        StructField("points", LongType()),
+        StructField("event_type", StringType()),
+    ]
+)
+
+
+class PageActivity:
+    """Events shown by each profile's latest fetch, replaced as a whole.
+
+    Every batch stores the latest fetch per profile and, apart from them, the
+    events on its page.  Only events of the batch that holds a profile's newest
+    fetch are read, so a newer page without events leaves none behind.
+    """
+
+    def __init__(self, path: str, site: SiteConfig = DEFAULT_SITE):
+        self.site = site
+        self.fetches = KeyedTable(path_join(path, "fetches"), _FETCHES, ["link"], ["fetched_at"])
+        self.events = KeyedTable(path_join(path, "events"), _PAGE_EVENTS, ["link"])
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        fetches = profile_fetches(batch, self.site)
+        pages = current_pages(fetches).withColumnRenamed("url", "link")
+        parsed = parse_profile_pages(pages, ["link"]).withColumnRenamed("page_name", "name")
+        self.events.write_batch(activity_from_parsed(parsed), batch_id)
+        # Written last: until then readers see the earlier events.
+        latest = fetches.groupBy(F.col("url").alias("link")).agg(F.max("fetched_at").alias("fetched_at"))
+        self.fetches.write_batch(latest, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        newest = self.fetches.current(spark)
+        return self.events.rows(spark).join(newest, ["link", BATCH_COLUMN]).select(*_PAGE_EVENTS.names, "fetched_at")
+
+
+def stream_page_activity(spark: SparkSession, source_dir: str, work_dir: str,
+                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                         site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Keep the events table current from arriving page fetches; the newest
+    fetch replaces all earlier events of its member."""
+    checkpoint, path = _dirs(work_dir)
+    table = PageActivity(path, site)
+    stream = file_stream(spark, source_dir, schemas.SITE_PAGES, file_glob, max_files_per_trigger)
+    run_to_table(stream, table, checkpoint)
+    return table.read(spark)
+
+
 # ---- cleaned activity ------------------------------------------------------------
 
 _DEDUP_KEY = ["link", "date_raw", "label_key", "points"]
@@ -223,3 +272,50 @@ def stream_top_n_by_year(spark: SparkSession, source_dir: str, work_dir: str, n:
     """The top ``n`` names per year, ranked from the streamed per-name totals."""
     totals = stream_points_per_name(spark, source_dir, work_dir, file_glob, max_files_per_trigger)
     return top_n(totals, n)
+
+
+# ---- yearly metrics from members and events --------------------------------------
+
+class YearlyMetrics:
+    """The yearly metrics of members and events that arrive apart.
+
+    Of each batch of members the best row per link is stored, of each batch of
+    events their totals per year.  Both can be reduced again across batches, so
+    the result does not depend on what arrives when, and a batch that runs
+    twice replaces its own rows.
+    """
+
+    def __init__(self, work_dir: str):
+        self.work_dir = work_dir
+        self.members = KeyedTable(path_join(work_dir, "members"), schemas.PROFILE_SNAPSHOT, ["link"])
+        self.totals = KeyedTable(path_join(work_dir, "totals"), _ACTIVITY_PER_YEAR, ["year"])
+        self.result = KeyedTable(path_join(work_dir, "result"), schemas.YEARLY_METRICS, ["year"])
+
+    def consume_members(self, stream: DataFrame) -> None:
+        run_to_table(stream, self.members, path_join(self.work_dir, "members_checkpoint"), transform=one_member_per_link)
+
+    def consume_events(self, stream: DataFrame) -> None:
+        run_to_table(stream, self.totals, path_join(self.work_dir, "totals_checkpoint"), transform=activity_per_year)
+
+    def update(self, spark: SparkSession) -> DataFrame:
+        """Bring the result table up to date with all stored batches.
+
+        Years only ever join the series, so writing all of them again under one
+        batch number replaces the whole result.
+        """
+        members = snapshot_members(self.members.rows(spark).drop(BATCH_COLUMN))
+        totals = self.totals.rows(spark).groupBy("year").agg(
+            *[F.sum(c).cast("long").alias(c) for c in _ACTIVITY_PER_YEAR.names if c != "year"])
+        self.result.write_batch(yearly_metrics(members, None, activity=totals), 0)
+        return self.result.read(spark)
+
+
+def stream_yearly_metrics(spark: SparkSession, members: DataFrame, events: DataFrame, work_dir: str) -> DataFrame:
+    """Take in what has arrived on both streams and return the current metrics.
+
+    ``members`` and ``events`` are streams of saved member and event rows.
+    """
+    metrics = YearlyMetrics(work_dir)
+    metrics.consume_members(members)
+    metrics.consume_events(events)
+    return metrics.update(spark)

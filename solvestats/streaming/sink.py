@@ -47,9 +47,18 @@ class KeyedTable:
         stored = StructType(list(self.schema.fields) + [StructField(BATCH_COLUMN, LongType())])
         return read_parquet(spark, self.path, stored)
 
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest row of each key, with the batch that wrote it.
+
+        With ``before``, only batches with a smaller number are looked at.
+        """
+        rows = self.rows(spark)
+        if before is not None:
+            rows = rows.filter(F.col(BATCH_COLUMN) < before)
+        return pick_latest(rows, self.key, [F.col(c) for c in self.order] + [F.col(BATCH_COLUMN)])
+
     def read(self, spark: SparkSession) -> DataFrame:
-        order = [F.col(c) for c in self.order] + [F.col(BATCH_COLUMN)]
-        return pick_latest(self.rows(spark), self.key, order).select(*self.schema.names)
+        return self.current(spark).select(*self.schema.names)
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
