@@ -30,9 +30,6 @@ DEFAULT_SITE = SiteConfig()
 AS_OF_YEAR = 2026
 MAX_YEAR = 2025
 
-# Platform maximum of points, drawn as a reference line next to distributions.
-POINTS_CAP = 8178
-
 # French month names, in calendar order (January first), as they appear in
 # signup sentences; matching ignores case but needs the accents.
 FRENCH_MONTHS = [
@@ -56,8 +53,5 @@ RUNNING_METRICS = [
 ]
 METRIC_COLUMNS = [m for pair in zip(PER_YEAR_METRICS, RUNNING_METRICS) for m in pair]
 
-EVENT_TYPES = ("exercise", "problem")
-GENDERS = ("male", "female", "unknown")
-
 # Placeholder shown in side-by-side podiums where a place is empty.
 EMPTY_PLACE = "—"

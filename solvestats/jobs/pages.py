@@ -75,12 +75,16 @@ def extract_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roster(spark, data_dir)
 
 
+def _profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return extract.roster_pages(_roster(spark, data_dir), _site_pages(spark, data_dir))
+
+
 def extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.extract_members(_roster(spark, data_dir), _current(spark, data_dir), DEFAULT_SITE)
+    return extract.extract_members(*_profiles(spark, data_dir), DEFAULT_SITE)
 
 
 def extract_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.extract_activity(_roster(spark, data_dir), _current(spark, data_dir), DEFAULT_SITE)
+    return extract.extract_activity(*_profiles(spark, data_dir), DEFAULT_SITE)
 
 
 def listing_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +110,18 @@ def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages to fetch next, with the reason for each."""
+    return listings.crawl_plan(read_table(spark, data_dir, "countries"), _site_pages(spark, data_dir), DEFAULT_SITE)
+
+
 def yearly_metrics_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship yearly metrics computed straight from stored pages.
 
     Each profile page is parsed once; the parse is checkpointed and feeds
     both the member and the event side.
     """
-    current = _current(spark, data_dir)
-    roster = _roster(spark, data_dir)
-    parsed = cut_lineage(extract.extract_profiles(roster, current, DEFAULT_SITE))
+    parsed = cut_lineage(extract.extract_profiles(*_profiles(spark, data_dir), DEFAULT_SITE))
     members = with_signup_year_from_date(extract.members_from_parsed(parsed, DEFAULT_SITE,
                                                                      F.col("roster_name")))
     events = extract.activity_from_parsed(parsed)

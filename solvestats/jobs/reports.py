@@ -65,13 +65,14 @@ def write_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.manifest(spark, _stored(spark, rep.present(), paths), paths)
 
 
-def _extracted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def _extracted(site_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Listing sizes, listing pages read, members and events of the stored pages."""
-    current = current_pages(read_table(spark, data_dir, "site_pages"), extract.parse_parallelism(spark))
+    current = current_pages(site_pages, extract.parse_parallelism(site_pages.sparkSession))
     parsed = cut_lineage(extract.parse_all_listings(current), "listing_parse")
     sizes = extract.sizes_from_parsed(parsed)
     urls = extract.listing_urls(sizes)
-    profiles = cut_lineage(extract.extract_profiles(extract.roster_from_parsed(parsed, urls), current), "profile_parse")
+    roster = extract.roster_from_parsed(parsed, urls)
+    profiles = cut_lineage(extract.extract_profiles(*extract.roster_pages(roster, site_pages)), "profile_parse")
     members = with_signup_year_from_date(extract.members_from_parsed(profiles, fallback_name=F.col("roster_name")))
     return sizes, listing_page_coverage(sizes, urls, current), members, extract.activity_from_parsed(profiles)
 
@@ -101,23 +102,38 @@ def country_reports(spark: SparkSession, data_dir: str, target: str | None = Non
     activity and a summary of each country.  The yearly metrics and leaders are
     returned as one table with a row for each figure.
     """
-    sizes, coverage, members, activity = _extracted(spark, data_dir)
+    return _country_reports(read_table(spark, data_dir, "site_pages"), target or new_run_dir(spark, "country_reports"))
+
+
+def _country_reports(site_pages: DataFrame, target: str) -> DataFrame:
+    sizes, coverage, members, activity = _extracted(site_pages)
     tables = plan.country_tables(members, activity)
-    target = target or new_run_dir(spark, "country_reports")
     write_tables({
         "members": members,
         "activity": activity.join(members.select("link", "country_id"), "link", "left"),
         "summary": _summaries(sizes, coverage, members, activity),
     }, target)
     paths = {name: path_join(target, name) for name in write_tables(tables, target)}
-    figures = plan.report_figures(_stored(spark, tables, paths), by=("country_id",))
+    figures = plan.report_figures(_stored(site_pages.sparkSession, tables, paths), by=("country_id",))
     return figures.withColumn("value", F.col("value").cast("long"))
 
 
+# Fetches before this time were known when the earlier report was made.
+EARLIER_REPORT = "2026-03-16 00:00:00"
+
+
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the report of all fetches changes in the one saved before some of them."""
+    site_pages = read_table(spark, data_dir, "site_pages")
+    before = site_pages.filter(F.col("fetched_at") < F.lit(EARLIER_REPORT).cast("timestamp_ntz"))
+    saved = cut_lineage(_country_reports(before, new_run_dir(spark, "country_reports")), "saved_report")
+    return plan.changed_figures(saved, _country_reports(site_pages, new_run_dir(spark, "country_reports")))
+
+
 def report_summary_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of each country: members claimed and extracted, listing
     pages promised and read, events, and the first year of its yearly metrics."""
-    return _summaries(*_extracted(spark, data_dir))
+    return _summaries(*_extracted(read_table(spark, data_dir, "site_pages")))
 
 
 def report_from_saved_metrics(spark: SparkSession, data_dir: str, through_year: int = 2024) -> DataFrame:
@@ -180,7 +196,5 @@ def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the snapshot report's six tables as CSV folders."""
-    rep = _snapshot_report(spark, data_dir)
-    paths = plan.export_csv(rep, new_run_dir(spark, "report_csv"))
-    by_file = {f: rep.get(n) for n, f in plan.CSV_TABLES.items() if f in paths}
-    return plan.manifest(spark, by_file, paths)
+    paths = plan.export_csv(_snapshot_report(spark, data_dir), new_run_dir(spark, "report_csv"))
+    return plan.manifest(spark, {name: plan.read_csv(spark, path) for name, path in paths.items()}, paths)

@@ -22,8 +22,8 @@ from solvestats.functions import digits_to_long, signup_date_and_gender
 from solvestats.operators import html as html_reader
 from solvestats.operators.clean import clean_activity
 from solvestats.operators.members import pick_per_key
-from solvestats.session import default_parallelism
-from solvestats.sources.pages import profile_fetches
+from solvestats.session import cut_lineage, default_parallelism
+from solvestats.sources.pages import current_pages_of, profile_fetches
 
 # Executors run the page readers without needing this package installed.
 cloudpickle.register_pickle_by_value(html_reader)
@@ -174,6 +174,7 @@ def canonical_listing_pages(current: DataFrame, site: SiteConfig = DEFAULT_SITE)
         "html",
         F.regexp_extract("url", pattern, 1).try_cast("long").alias("country_id"),
         F.regexp_extract("url", pattern, 2).try_cast("int").alias("page"),
+        "fetched_at",
     )
     return cand.filter(F.col("url") == listing_url(F.col("country_id"), F.col("page"), site))
 
@@ -184,21 +185,36 @@ def parse_all_listings(current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> D
     Listing sizes (page 1), the roster (pages in ``listing_urls``) and the
     pagination graph can all be read from this one parse.
     """
-    return parse_listing_pages(canonical_listing_pages(current, site), ["country_id", "page"])
+    return parse_listing_pages(canonical_listing_pages(current, site), ["country_id", "page", "fetched_at"])
 
 
 def roster_from_parsed(parsed: DataFrame, urls: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """``extract_roster`` from parsed listing pages, keeping the pages in ``urls``."""
+    return listed_members(parsed, urls, site).select(F.col("country_id").cast("long"), "name", "link")
+
+
+def listed_members(parsed: DataFrame, urls: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The roster with each member's ``listed_score`` (null without digits) and
+    what else ``parsed`` keeps of the listing page."""
     parsed = parsed.join(urls.select("country_id", "page"), ["country_id", "page"], "left_semi")
-    rows = parsed.select("country_id", "page", F.explode("rows").alias("r")).select(
-        "country_id",
-        "page",
+    pieces = [f.name for f in schemas.LISTING_PARSE.fields if f.name != "rows"]
+    kept = [c for c in parsed.columns if c not in ("rows", *pieces)]
+    score = F.when(F.col("r.score_raw").rlike("[0-9]"), digits_to_long(F.col("r.score_raw")))
+    rows = parsed.select(*kept, F.explode("rows").alias("r")).select(
+        *kept,
         F.col("r.pos").alias("pos"),
         F.col("r.name").alias("name"),
         absolute_link(F.col("r.href"), site).alias("link"),
+        score.alias("listed_score"),
     )
-    first = pick_per_key(rows, ["link"], [F.col("country_id"), F.col("page"), F.col("pos")])
-    return first.select(F.col("country_id").cast("long"), "name", "link")
+    return pick_per_key(rows, ["link"], [F.col("country_id"), F.col("page"), F.col("pos")])
+
+
+def roster_pages(roster: DataFrame, site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The roster, written once, and the current profile pages of its members."""
+    roster = cut_lineage(roster, "roster")
+    urls = roster.select(F.col("link").alias("url"))
+    return roster, current_pages_of(site_pages, urls, parse_parallelism(site_pages.sparkSession))
 
 
 def _profile_pages(roster: DataFrame, current: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:

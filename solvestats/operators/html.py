@@ -156,8 +156,9 @@ def read_listing(html: str | None) -> dict:
 
     ``options``: (value, text) of options inside ``select#country``;
     ``pagination_hrefs``: hrefs of links inside ``ul.pagination``;
-    ``rows``: (pos, name, href) of member rows of the first ``table#users_table``
-    after its first row, for rows with 2+ cells whose second cell has a link.
+    ``rows``: (pos, name, href, score_raw) of member rows of the first
+    ``table#users_table`` after its first row, for rows with 2+ cells whose
+    second cell has a link; the score is the text of the third.
     """
     root = parse(html)
     options = []
@@ -183,7 +184,8 @@ def read_listing(html: str | None) -> dict:
             link = find_first(cells[1], "a", lambda e: "href" in e.attrs)
             if link is None:
                 continue
-            rows.append({"pos": pos, "name": cells[1].stripped_text(""), "href": link.attrs["href"]})
+            score = cells[2].stripped_text("") if len(cells) > 2 else None
+            rows.append({"pos": pos, "name": cells[1].stripped_text(""), "href": link.attrs["href"], "score_raw": score})
     return {"options": options, "pagination_hrefs": hrefs, "rows": rows}
 
 

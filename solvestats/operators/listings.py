@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvestats.config import DEFAULT_SITE, SiteConfig
+from solvestats.operators import extract
 from solvestats.operators.extract import parse_all_listings, query_param
 from solvestats.session import cut_lineage, new_run_dir, path_join
-from solvestats.sources.pages import fetch_summary
+from solvestats.sources.pages import current_pages, damaged_pages, fetch_summary, is_success
 
 
 def listing_page_coverage(sizes: DataFrame, urls: DataFrame, current: DataFrame) -> DataFrame:
@@ -115,3 +116,34 @@ def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
     return reached.select(
         F.col("country_id").cast("long"), F.col("page").cast("int"), F.col("depth").cast("int")
     )
+
+
+def crawl_plan(countries: DataFrame, site_pages: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Pages to fetch next so that every country's report is complete and current.
+
+    Needed are the first listing page of each of ``countries``, all listing pages
+    that stored first pages promise, and the profiles of listed members.  A needed
+    page is planned if it is ``missing`` (never fetched successfully), ``damaged`` (its HTML is
+    cut off) or, for profiles, ``changed``: a listing fetched later shows another
+    score.  ``attempts`` counts the fetches so far, failed ones included.
+    """
+    width = extract.parse_parallelism(site_pages.sparkSession)
+    parsed = cut_lineage(parse_all_listings(current_pages(site_pages, width), site), "listing_parse")
+    urls = extract.listing_urls(extract.sizes_from_parsed(parsed, site), site)
+    first = countries.select("country_id", extract.listing_url(F.col("country_id"), F.lit(1), site).alias("url"))
+    pages = first.unionByName(urls.select("country_id", "url")).distinct()
+
+    listed = cut_lineage(extract.listed_members(parsed, urls, site), "listed_members")
+    scores = extract.extract_members(*extract.roster_pages(listed, site_pages), site).select("link", "score")
+    profiles = listed.join(scores, "link", "left").select(
+        "country_id", F.col("link").alias("url"), F.col("fetched_at").alias("listed_at"),
+        (F.col("listed_score") != F.col("score")).alias("other_score"))
+    needed = pages.unionByName(profiles.join(pages, "url", "left_anti"), allowMissingColumns=True)
+
+    latest = site_pages.filter(is_success()).groupBy("url").agg(F.max("fetched_at").alias("current_at"))
+    state = needed.join(fetch_summary(site_pages).select("url", "attempts"), "url", "left").join(latest, "url", "left").join(
+        damaged_pages(site_pages).select("url", F.lit(True).alias("damaged")), "url", "left")
+    reason = (F.when(F.col("current_at").isNull(), "missing").when(F.col("damaged"), "damaged")
+              .when(F.col("other_score") & (F.col("listed_at") > F.col("current_at")), "changed"))
+    return state.withColumn("reason", reason).filter("reason IS NOT NULL").select(
+        "url", F.col("country_id").cast("long"), "reason", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))

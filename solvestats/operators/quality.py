@@ -1,8 +1,7 @@
 """Data-quality checks on saved member and event tables.
 
-Each check returns a small report table; where a check isolates bad rows
-(``duplicate_link_rows``, ``validate_events``) the rows themselves are returned
-too, so a job can write them to a quarantine table.
+Each check returns a small report table; ``duplicate_link_rows`` returns the
+bad rows themselves, so that a job can write them to a quarantine table.
 """
 
 from __future__ import annotations
@@ -107,15 +106,3 @@ def event_rule_violation(events: DataFrame) -> Column:
         .when(F.col("event_type").isNull() | ~F.col("event_type").isin("exercise", "problem"),
               "unknown event_type")
     )
-
-
-def validate_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split events into (valid rows, invalid rows with a ``reason``).
-
-    Both sides come from one expression, so every input row lands on exactly
-    one side; repeated valid rows are kept (identical solves are legitimate).
-    """
-    tagged = events.withColumn("reason", event_rule_violation(events))
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    invalid = tagged.filter(F.col("reason").isNotNull())
-    return valid, invalid

@@ -75,7 +75,7 @@ def build_report_from_pages(site_pages: DataFrame, country_id: int | None = None
         sizes = sizes.filter(F.col("country_id") == country_id)
     urls = extract.listing_urls(sizes, site)
     roster = extract.roster_from_parsed(listing, urls, site)
-    parsed = cut_lineage(extract.extract_profiles(roster, current, site))
+    parsed = cut_lineage(extract.extract_profiles(*extract.roster_pages(roster, site_pages), site))
     members = cut_lineage(
         with_signup_year_from_date(
             extract.members_from_parsed(parsed, site, F.col("roster_name"))
@@ -141,6 +141,21 @@ def report_figures(tables: dict[str, DataFrame], by: tuple[str, ...] = ()) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
+FIGURE_KEY = ["country_id", "report_table", "year", "gender", "item"]
+
+
+def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Figures of country reports that were added, removed or changed, with
+    their name and value before and after."""
+    def side(figures: DataFrame, which: str) -> DataFrame:
+        return figures.select(*FIGURE_KEY, F.struct("name", "value").alias(which))
+
+    both = side(old, "old").join(side(new, "new"), FIGURE_KEY, "full_outer").filter(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.select(*FIGURE_KEY, change.alias("change"), *[
+        F.col(f"{which}.{c}").alias(f"{which}_{c}") for which in ("old", "new") for c in ("name", "value")])
+
+
 def country_tables(members: DataFrame, activity: DataFrame, as_of_year: int = AS_OF_YEAR) -> dict[str, DataFrame]:
     """Yearly metrics and leaders of every country, each from its own members.
 
@@ -339,3 +354,11 @@ def export_csv(report: Report, target_dir: str) -> dict[str, str]:
         )
         written[file_name] = path
     return written
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``export_csv``, every column as text."""
+    return (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )

@@ -120,7 +120,7 @@ LISTING_PARSE = StructType(
         StructField(
             "rows",
             ArrayType(
-                _s(("pos", IntegerType()), ("name", StringType()), ("href", StringType()))
+                _s(("pos", IntegerType()), ("name", StringType()), ("href", StringType()), ("score_raw", StringType()))
             ),
         ),
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from solvestats.config import DEFAULT_SITE, SiteConfig
 from solvestats.functions import code_point_length
+from solvestats.session import cut_lineage
 
 
 def is_success(status: str = "status", html: str = "html") -> Column:
@@ -46,6 +47,21 @@ def current_pages(site_pages: DataFrame, partitions: int | None = None) -> DataF
     )
 
 
+def current_pages_of(site_pages: DataFrame, urls: DataFrame, partitions: int) -> DataFrame:
+    """``current_pages`` of the URLs in ``urls`` alone, without moving other HTML.
+
+    The latest fetch of each URL is found first, from times only.  That table is
+    written, so that Spark knows its size: where it fits into memory, it is sent
+    to the pages, and only pages it names are shuffled, into ``partitions``.
+    """
+    fetches = site_pages.filter(is_success()).select("url", "html", "fetched_at")
+    latest = fetches.groupBy("url").agg(F.max("fetched_at").alias("latest"))
+    wanted = cut_lineage(latest.join(urls.select("url"), "url", "left_semi"), "wanted_pages")
+    found = fetches.join(wanted, "url").filter(F.col("fetched_at") == F.col("latest")).drop("latest")
+    # Rows of a URL with equal times are copies.
+    return found.repartition(partitions, "url").dropDuplicates(["url"])
+
+
 def fetch_summary(site_pages: DataFrame) -> DataFrame:
     """Per URL: attempts, first and last fetch time, last status, any success.
 

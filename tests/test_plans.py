@@ -10,7 +10,7 @@ import pytest
 
 from solvestats.jobs import cells, snapshot
 from solvestats.operators.listings import missing_profile_pages
-from solvestats.sources.pages import damaged_pages, failed_fetches
+from solvestats.sources.pages import current_pages_of, damaged_pages, failed_fetches
 from solvestats.sources.tables import read_table
 
 from helpers import data_dir
@@ -72,3 +72,15 @@ def test_fetch_checks_shuffle_no_html(spark):
         plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
         moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\b[^\n]*\nInput[^\n]*", plan, re.M)
         assert moved and not any("html#" in step for step in moved), plan
+
+
+def test_extraction_shuffles_only_wanted_pages(spark):
+    fetches = read_table(spark, data_dir("sf0.001"), "site_pages")
+    some = fetches.filter("url LIKE '%/users/%'").select("url").distinct().limit(5)
+    pages = current_pages_of(fetches, some, 4)
+    assert pages.count() <= 5
+    plan = spark._jvm.PythonSQLUtils.explainString(pages._jdf.queryExecution(), "formatted")
+    # Steps are numbered from the scans up.
+    joined = min(int(n) for n in re.findall(r"^\((\d+)\) BroadcastHashJoin", plan, re.M))
+    moved = [int(n) for n, columns in re.findall(r"^\((\d+)\) Exchange\nInput[^\n]*: (\[[^\n]*\])", plan, re.M) if "html#" in columns]
+    assert moved and joined < min(moved), plan
