@@ -25,6 +25,7 @@ CONTAINED = 0.8
 # Longest template, in words, for each window length, and bands that retrieve
 # a contained template with a chance of 99.9 % or more.
 CLASSES = [(8, 12, 24), (28, 42, 24)]
+LONGEST = CLASSES[-1][0]
 
 # First words of licence notices and of the licence texts themselves.
 TEMPLATES = {
@@ -63,10 +64,14 @@ def _bands(shingles: Column, bands: int) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: Mapping[str, list[str]]) -> DataFrame:
+    """Templates as words and shingles; longer ones as pieces that overlap by half."""
     rows = [(name, text) for name, texts in templates.items() for text in texts]
+    last = F.greatest(F.size("whole") - LONGEST + 1, F.lit(1))
+    starts = F.array_union(F.sequence(F.lit(1), last, F.lit(LONGEST // 2)), F.array(last))
     return (
         spark.createDataFrame(rows, "license string, template string")
-        .withColumn("words", _words(F.col("template")))
+        .withColumn("whole", _words(F.col("template")))
+        .select("license", "template", F.explode(F.transform(starts, lambda i: F.slice("whole", i, LONGEST))).alias("words"))
         .withColumn("shingles", F.array_distinct(_shingles(F.col("words"))))
     )
 
@@ -90,9 +95,10 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
     """Licences named in each document; one row per row of ``docs``.
 
     Returns ``doc_id``, ``n_licenses`` and ``licenses`` (names in order).
-    Templates have at least ``SHINGLE`` words and at most as many as the
-    longest class allows; being arguments, they are few, so their table is
-    sent to every task.  Null and empty texts name no licence.
+    Templates have at least ``SHINGLE`` words.  Of longer ones than the classes
+    allow, such as whole licence texts, any piece of that length counts.  Being
+    arguments, templates are few, so their table is sent to every task.  Null
+    and empty texts name no licence.
     """
     table = _template_table(docs.sparkSession, templates)
     telling = _telling_phrases([r.words for r in table.select("words").collect()])

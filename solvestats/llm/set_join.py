@@ -12,13 +12,15 @@ Equal sets are merged beforehand and count once.  A node that stays large at
 full depth mostly holds near copies of one text.  Each of its members is first
 compared with the nearest of those closest to the group's common form and with
 its own nearest members, which joins most of the group without going through
-all pairs.  Then all members that are still in different groups are compared.
+all pairs.  Then members that are still in different groups are compared.
 Nodes too large for one task are dealt into blocks, and every two blocks that
 may hold different groups meet.
 
-Comparisons within nodes use signatures; every link is then confirmed on the
-full shingle sets.  First each document's most similar partner is checked,
-and then only those pairs that would join groups not yet connected.
+Comparisons within nodes use signatures, and links are confirmed on the full
+shingle sets.  First each document's most similar partner is checked, and then
+only those pairs that would join groups not yet connected.  Large nodes come
+last: their tasks hold the texts themselves, confirm links on the spot and
+return no more of them than join two groups.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from solvestats.llm import arrays
 from solvestats.llm.components import connected_components
 from solvestats.llm.names import unused_names
-from solvestats.llm.repeats import doc_key
+from solvestats.llm.repeats import NULL_ID, doc_key
 from solvestats.llm.steps import written
 
 TREES, DEPTH = 16, 3
@@ -48,6 +50,8 @@ HUBS = 8
 # Hubs, and near members, that each member of a large node is compared with,
 # and how many if even the nearest may be below the threshold.
 CLOSEST, CLOSEST_AT_EDGE = 2, 12
+# Shingles whose sets one task compares in full.
+BLOCK_SHINGLES = 1 << 22
 # The filter that picks out texts has 2,048 pages of 4 KB: 8 MB for any corpus.
 FILTER_PAGES, PAGE_BITS = 2_048, 32_768
 
@@ -101,12 +105,12 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 path = nodes[:, :, level] = arrays.mix((path + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ least[:, :, level])
             marks = (least & np.uint64(0xFF)).astype(np.uint8).reshape(n, -1)
             yield pa.RecordBatch.from_arrays([
-                batch["doc"], pa.array(sizes, pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]),
+                batch["doc_id"], batch["doc"], pa.array(sizes, pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]),
                 pa.array([m.tobytes() for m in marks], pa.binary()),
                 pa.array([p.tobytes() for p in nodes.reshape(n, -1)], pa.binary()),
-            ], names=["doc", "n_shingles", "set_a", "set_b", "marks", "nodes"])
+            ], names=["doc_id", "doc", "n_shingles", "set_a", "set_b", "marks", "nodes"])
 
-    return docs.mapInArrow(sign, "doc long, n_shingles long, set_a long, set_b long, marks binary, nodes binary")
+    return docs.mapInArrow(sign, "doc_id long, doc long, n_shingles long, set_a long, set_b long, marks binary, nodes binary")
 
 
 def _in_nodes(sets: DataFrame, most: int) -> DataFrame:
@@ -209,97 +213,117 @@ class _Comparer:
         for at in np.flatnonzero(members > SMALL_NODE):
             yield self._large(docs, sizes, marks, order[start[at]:start[at] + members[at]])
 
-    def between(self, docs, sizes, marks, keys):
-        """``keys``: the node, its rows together, and the group of each row.
-        Goes through all pairs of a node whose members are in different groups."""
-        node, group = keys
-        bounds = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
-        for first, end in zip(bounds[:-1], bounds[1:]):
-            _, which, members = np.unique(group[first:end], return_inverse=True, return_counts=True)
-            # The largest group comes last; nothing within it is compared.
-            largest = which == members.argmax()
-            own = first + np.argsort(largest, kind="stable")
-            columns = np.ascontiguousarray(marks[own].T)
-            for i in range(0, int((~largest).sum()), 64):
-                agree = np.zeros((len(own[i:i + 64]), len(own) - i), np.uint8)
-                for column in columns:
-                    agree += column[i:i + 64, None] == column[None, i:]
-                x, y = np.nonzero(agree >= self.least)
-                a, b = own[i + x], own[i + y]
-                apart = (x < y) & (group[a] != group[b])
-                yield self._likely(docs, sizes, marks, a[apart], b[apart])
-
-
-def _compared(nodes: DataFrame, percent: int, find, keys: list[str]) -> DataFrame:
-    """Pairs ``a`` > ``b`` that ``find``, a method of ``_Comparer``, yields for
-    the rows of each ``node``, with the number of agreeing tokens."""
+    def joins(self, docs, sizes, marks, sets, group):
+        """Confirmed links between groups of one node, as many as join two.
+
+        ``sets`` are the shingles of each row and ``group`` its group so far.
+        """
+        _, group, members = np.unique(group, return_inverse=True, return_counts=True)
+        # The largest group comes last; nothing within it is compared.
+        largest = group == members.argmax()
+        own = np.argsort(largest, kind="stable")
+        columns = np.ascontiguousarray(marks[own].T)
+        for i in range(0, int((~largest).sum()), 64):
+            agree = np.zeros((len(own[i:i + 64]), len(own) - i), np.uint8)
+            for column in columns:
+                agree += column[i:i + 64, None] == column[None, i:]
+            for row, likely in zip(own[i:i + 64], agree >= self.least):
+                others = own[i:][likely]
+                others = others[100 * np.minimum(sizes[row], sizes[others]) >= self.percent * np.maximum(sizes[row], sizes[others])]
+                while len(others := others[group[others] != group[row]]):
+                    some, others = others[:64], others[64:]
+                    for other in some[self._similar(sets[row], [sets[o] for o in some])]:
+                        if group[other] != group[row]:
+                            group[group == group[other]] = group[row]
+                            yield docs[row], docs[other]
+
+    def _similar(self, own, others):
+        """Which of the sets ``others`` reach the threshold with ``own``."""
+        lengths = np.array([len(o) for o in others])
+        every = np.concatenate(others)
+        found = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+        shared = np.add.reduceat(found, np.cumsum(lengths) - lengths, dtype=np.int64)
+        return 100 * shared >= self.percent * (len(own) + lengths - shared)
+
+
+def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """Likely pairs ``a`` > ``b`` of all small nodes, and the closest of larger
+    ones, with the number of agreeing tokens."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        comparer, held = _Comparer(percent), []
-
-        def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            if not table.num_rows:
-                return
-            docs, sizes = table["doc"].to_numpy(), table["n_shingles"].to_numpy()
-            marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(docs), -1)
-            for a, b, agree in find(comparer, docs, sizes, marks, [table[k].to_numpy() for k in keys]):
+        comparer = _Comparer(percent)
+        for table in arrays.whole_groups(batches, "node"):
+            docs, sizes, *keys = (table[c].to_numpy() for c in ("doc", "n_shingles", "node", "k1", "k2"))
+            for a, b, agree in comparer.pairs(docs, sizes, _marks(table), keys):
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.maximum(docs[a], docs[b])), pa.array(np.minimum(docs[a], docs[b])),
                          pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
 
-        for batch in batches:
-            # The last node of a batch may go on in the next one.
-            node = batch["node"].to_numpy()
-            cut = int(np.searchsorted(node, node[-1])) if len(node) else 0
-            if cut or (held and len(node) and held[-1]["node"][-1].as_py() != node[0]):
-                yield from found(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield from found(pa.Table.from_batches(held))
-
-    together = nodes.repartition("node").sortWithinPartitions("node")
+    together = _in_nodes(sets, most).repartition("node").sortWithinPartitions("node")
     return together.mapInArrow(compare, "a long, b long, agree int").groupBy("a", "b").agg(F.first("agree").alias("agree"))
 
 
-def _candidates(sets: DataFrame, percent: int, most: int) -> DataFrame:
-    """Likely pairs of all small nodes, and the closest of larger ones."""
-    return _compared(_in_nodes(sets, most), percent, _Comparer.pairs, ["node", "k1", "k2"])
+def _marks(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
 
 
-def _between_groups(sets: DataFrame, groups: DataFrame, percent: int, most: int, above: int) -> DataFrame:
-    """All likely pairs of different ``groups`` in nodes that hold more than
-    ``above`` sets at full depth.
+def _between_groups(sets: DataFrame, groups: DataFrame, texts_of, words: int, percent: int, most: int, above: int) -> DataFrame:
+    """Links between different ``groups`` in nodes that hold more than ``above``
+    sets at full depth.
 
-    A node of more than ``most`` sets is dealt into blocks, those of its largest
-    group apart from the others.  Every two blocks meet in one task, except two
-    of the largest group, so a node of near copies is not squared.
+    A node of more than ``most`` sets, or of very long texts, is dealt into blocks,
+    those of its largest group apart from the others.  Every two blocks meet in
+    one task, except two of the largest group, so a node of near copies is not
+    squared.
     """
     def last(tree):
         return F.xxhash64(F.substr("nodes", (tree * DEPTH + DEPTH - 1) * 8 + 1, F.lit(8)))
 
+    def load():
+        """How many blocks a set of rows needs."""
+        return F.greatest(F.count(F.lit(1)) / most, F.sum("n_shingles") / BLOCK_SHINGLES)
+
     rows = sets.join(groups.toDF("doc", "group"), "doc", "left").select(
         "doc", "n_shingles", "marks", F.coalesce("group", "doc").alias("group"),
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), last)).alias("full"))
     mixed = written(
-        rows.groupBy("full").agg(F.count(F.lit(1)).alias("members"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .filter((F.col("members") > above) & (F.col("low") != F.col("high"))).select("full", "members"), "mixed_nodes")
+        rows.groupBy("full").agg(F.count(F.lit(1)).alias("members"), load().alias("load"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .filter((F.col("members") > above) & (F.col("low") != F.col("high"))).select("full", "load"), "mixed_nodes")
     rows = rows.join(mixed, "full")
-    # At most TREES * HEAVY_SHARE nodes hold so many of the documents.
-    largest = F.broadcast(
-        rows.filter(F.col("members") > most).groupBy("full", "group").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("full").agg(F.max(F.struct("n", "group")).alias("largest")))
+    largest = (
+        rows.filter("load > 1").groupBy("full", "group").agg(load().alias("load"))
+        .groupBy("full").agg(F.max(F.struct("load", "group")).alias("largest")))
     inside = F.coalesce(F.col("group") == F.col("largest.group"), F.lit(False))
-    n_inside = F.coalesce("largest.n", F.lit(0))
+    n_inside = F.coalesce("largest.load", F.lit(0.0))
     rows = rows.join(largest, "full", "left").select(
         "full", "doc", "n_shingles", "marks", "group", inside.alias("inside"), F.xxhash64("doc", "full").alias("deal"),
-        F.ceil(n_inside / most).alias("first"), F.ceil((F.col("members") - n_inside) / most).alias("others"))
+        F.ceil(n_inside).alias("first"), F.greatest(F.ceil(F.col("load") - n_inside), F.lit(1)).alias("others"))
     block = F.when(F.col("inside"), F.expr("pmod(deal, first)")).otherwise(F.expr("first + pmod(deal, others)"))
     met = F.explode(F.sequence(F.when(F.col("inside"), F.col("first")).otherwise(0), F.expr("first + others - 1")))
     rows = rows.withColumn("block", block).withColumn("met", met)
     node = F.xxhash64("full", F.least("block", "met"), F.greatest("block", "met"))
-    return _compared(rows.select("doc", "n_shingles", "marks", "group", node.alias("node")),
-                     percent, _Comparer.between, ["node", "group"])
+    placed = written(rows.select("doc", "n_shingles", "marks", "group", node.alias("node")), "node_blocks")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        comparer = _Comparer(percent)
+        for table in arrays.whole_groups(batches, "node"):
+            node, docs, sizes, group = (table[c].to_numpy() for c in ("node", "doc", "n_shingles", "group"))
+            marks, texts = _marks(table), table["text"]
+            bounds = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
+            links = []
+            for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                own = slice(first, end)
+                if (group[own] == group[first]).all():
+                    continue
+                text = texts.slice(first, end - first).combine_chunks()
+                held = [s for _, data, offsets in arrays.blocks(text) for s in shingle_sets(data, offsets, words)]
+                links += comparer.joins(docs[own], sizes[own], marks[own], held, group[own])
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    with_texts = placed.join(texts_of(placed), "doc")
+    return with_texts.repartition("node").sortWithinPartitions("node").mapInArrow(join, "a long, b long")
 
 
 def _mostly_in(texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -335,29 +359,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return with_both.mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by similar shingle sets.
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row its ``doc_id`` (never null), ``text_hash``, ``n_shingles``, and the same two
+    of the ``leader`` of its group, the row with the smallest doc_id.
 
-    Two documents are linked if the intersection of their sets of
-    ``words``-word shingles is at least ``percent`` percent of the union.
-    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
-    ``component_id`` (smallest doc_id that links lead to, its own included)
-    and ``kept`` (it is that one).  Null and wordless texts are linked with
-    nothing.  A null doc_id sorts before all others and stays null; several
-    texts under one doc_id are each placed by their own links.
+    Inside, texts are told apart by their hash, so that different ones may share
+    a doc_id, and copies are looked at once.
     """
-    texts = docs.select(doc_key().alias("doc"), "text")
+    texts = docs.select(doc_key().alias("doc_id"), F.xxhash64("text").alias("doc"), "text")
     signed = written(_signatures(texts, words), "shingle_signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
     sets = written(signed.filter("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("doc").alias("doc"), F.first("marks").alias("marks"), F.first("nodes").alias("nodes")), "distinct_sets")
+        F.min(F.struct("doc_id", "doc")).alias("leader"), F.first("marks").alias("marks"), F.first("nodes").alias("nodes"))
+        .withColumn("doc", F.col("leader.doc")), "distinct_sets")
     most = max(LARGE_NODE, signed.count() // HEAVY_SHARE)
     pairs = written(_candidates(sets, percent, most), "likely_pairs")
 
-    def texts_of(pairs: DataFrame) -> DataFrame:
-        return written(_mostly_in(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc"))), "likely_texts")
+    def texts_of(docs: DataFrame) -> DataFrame:
+        return written(_mostly_in(texts.select("doc", "text"), docs.select("doc")).distinct(), "likely_texts")
 
-    suspects = texts_of(pairs)
+    suspects = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
 
     # Each document's most similar partner; equal ones meet at the smallest.
     either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
@@ -373,25 +394,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = connected_components(links)
 
     # Large nodes again, for links between groups that the closest pairs left apart.
-    missed = written(_between_groups(sets, groups, percent, most, min(most, SMALL_NODE)), "pairs_between_groups")
-    links = groups.toDF("a", "b").unionByName(written(_confirmed(missed, texts_of(missed), words, percent), "links"))
-    groups = connected_components(links)
+    missed = written(_between_groups(sets, groups, texts_of, words, percent, most, min(most, SMALL_NODE)), "links")
+    groups = connected_components(groups.toDF("a", "b").unionByName(missed))
 
-    member = signed.select("doc", *same_set).join(
-        sets.select(*same_set, F.col("doc").alias("first_copy")), same_set, "left")
-    placed = member.join(groups, F.coalesce("first_copy", "doc") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "first_copy", "doc"))
+    placed = written(sets.select(*same_set, "doc", "leader").join(groups, F.col("doc") == F.col("node"), "left").select(
+        *same_set, "leader", F.coalesce("component", "doc").alias("component")), "placed_sets")
+    leaders = placed.groupBy("component").agg(F.min("leader").alias("leader"))
+    own = F.struct("doc_id", "doc")
+    return signed.select("doc_id", "doc", *same_set).join(placed.drop("leader").join(leaders, "component"), same_set, "left").select(
+        "doc_id", F.col("doc").alias("text_hash"), "n_shingles", F.coalesce("leader", own).alias("leader"))
 
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by similar shingle sets.
+
+    Two documents are linked if the intersection of their sets of
+    ``words``-word shingles is at least ``percent`` percent of the union.
+    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
+    ``component_id`` (smallest doc_id that links lead to, its own included)
+    and ``kept`` (it is that one).  Null and wordless texts are linked with
+    nothing.  A null doc_id sorts before all others and stays null; several
+    texts under one doc_id are each placed by their own links.
+    """
     def doc_id(name: str):
-        return F.when(F.col(name) != -(2**63), F.col(name))
+        return F.when(F.col(name) != NULL_ID, F.col(name))
 
-    return placed.select(doc_id("doc").alias("doc_id"), "n_shingles", doc_id("component").alias("component_id"),
-                         (F.col("doc") == F.col("component")).alias("kept"))
+    return _grouped(docs, words, percent).select(
+        doc_id("doc_id").alias("doc_id"), "n_shingles", doc_id("leader.doc_id").alias("component_id"),
+        (F.col("doc_id") == F.col("leader.doc_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates (the one
-    with the smallest doc_id); repeated rows of it are kept once."""
-    [doc] = unused_names(docs, 1)
-    kept = near_duplicates(docs, words, percent).filter("kept").select(F.col("doc_id").alias(doc)).distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, F.col("doc_id").eqNullSafe(F.col(doc)), "left_semi")
+    with the smallest doc_id).  Different texts that share a doc_id, or have
+    none, are judged apart; of rows equal in both one is kept."""
+    id_name, text_name = unused_names(docs, 2)
+    rows = _grouped(docs, words, percent).filter((F.col("doc_id") == F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.doc")))
+    kept = rows.select(F.col("doc_id").alias(id_name), F.col("text_hash").alias(text_name)).distinct()
+    return docs.dropDuplicates(["doc_id", "text"]).join(
+        kept, (doc_key() == F.col(id_name)) & (F.xxhash64("text") == F.col(text_name)), "left_semi")

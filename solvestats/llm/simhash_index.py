@@ -133,13 +133,8 @@ def _links(lists: DataFrame) -> DataFrame:
     """Links found in each ``node``, of which a ``side`` (0 or 1) is compared
     with the other, or all members with each other where no side is given."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            if not table.num_rows:
-                return
-            node, doc = table["node"].to_numpy(), table["doc"].to_numpy()
-            side = table["side"].to_numpy()
+        for table in arrays.whole_groups(batches, "node"):
+            node, doc, side = (table[c].to_numpy() for c in ("node", "doc", "side"))
             prints = table["print"].to_numpy().view(np.uint64)
             bounds = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
             links = []
@@ -154,18 +149,6 @@ def _links(lists: DataFrame) -> DataFrame:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-        for batch in batches:
-            # The last list of a batch may go on in the next one.
-            node = batch["node"].to_numpy()
-            cut = int(np.searchsorted(node, node[-1])) if len(node) else 0
-            if cut or (held and len(node) and held[-1]["node"][-1].as_py() != node[0]):
-                yield from found(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            if batch.num_rows:
-                held.append(batch.slice(cut))
-        if held:
-            yield from found(pa.Table.from_batches(held))
-
     return lists.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "a long, b long")
 
 

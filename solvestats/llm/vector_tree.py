@@ -214,16 +214,16 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
     ``score`` (the distance in double precision); ties go to the smaller
     vec_id.  Vectors that are null, all zero or hold null or non-finite
     components take no part, nor do rows without a vec_id or whose vector
-    differs in length from the longest.  Of rows sharing a vec_id the one with
+    differs in length from most.  Of rows sharing a vec_id the one with
     the smallest vector counts.
     """
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"))
     usable = usable.filter(F.col("vec_id").isNotNull() & _usable(F.col("vector"))).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     usable = cut_lineage(usable, "vectors")
-    n, length = usable.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    if not n:
+    most = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if not most:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    usable = usable.filter(F.size("vector") == length)
+    n, usable = most["count"], usable.filter(F.size("vector") == most.length)
 
     # Of equal vectors, only the first k + 1 by id can be anybody's nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")

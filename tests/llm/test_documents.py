@@ -48,17 +48,38 @@ def test_similarity_join_finds_links_of_a_dense_group(spark):
     assert {r.doc_id: r.component_id for r in found} == _linked(rows)
 
 
-def test_large_nodes_yield_all_likely_pairs_of_different_groups():
+def test_links_within_a_block_join_all_groups_that_have_one():
+    # Sets of 150 shingles with up to 20 of their own, in many small groups.
     rng = np.random.default_rng(1)
-    marks = np.tile(rng.integers(0, 256, 48).astype(np.uint8), (200, 1))
-    for row in marks:
-        row[rng.choice(48, rng.integers(0, 24), replace=False)] = rng.integers(0, 256)
-    docs, node = np.arange(200), np.repeat([1, 2], 100)
-    groups, comparer = np.minimum(docs % 8, 3), set_join._Comparer(85)
-    want = {(a, b) for a in range(200) for b in range(a) if node[a] == node[b] and groups[a] != groups[b]
-            and (marks[a] == marks[b]).sum() >= comparer.least}
-    found = comparer.between(docs, np.full(200, 90), marks, [node, groups])
-    assert {(max(p), min(p)) for a, b, _ in found for p in zip(a.tolist(), b.tolist())} == want and len(want) > 1000
+    sets = [np.sort(np.concatenate([np.arange(n, 150), rng.integers(1000, 2**60, n)])).astype(np.uint64) for n in rng.integers(0, 20, 200)]
+    marks = np.array([[(s * t).min() & np.uint64(255) for t in set_join._TOKENS] for s in sets], np.uint8)
+    docs, start = np.arange(200), np.minimum(np.arange(200), rng.integers(0, 200, 200))
+    found = list(set_join._Comparer(85).joins(docs, np.full(200, 150), marks, sets, start))
+
+    def connected(links):
+        group = start.copy()
+        for a, b in links:
+            group[np.isin(group, [group[a], group[b]])] = min(group[a], group[b])
+        return group
+
+    want = [(a, b) for a in range(200) for b in range(a) if 100 * (n := len(np.intersect1d(sets[a], sets[b]))) >= 85 * (300 - n)]
+    assert set(map(tuple, np.sort(found)[:, ::-1].tolist())) <= set(want) and len(found) < len(set(start.tolist())) < len(want)
+    assert (connected(found) == connected(want)).all()
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(None, a), (None, b), (5, c), (5, d), (5, d), (7, a.upper()), (8, d + " more"), (9, None), (9, "")]
+    kept = set_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (5, c), (5, d), (9, None), (9, "")])
+
+
+def test_pieces_of_long_licences_are_found(spark):
+    licence = " ".join(f"term{i}" for i in range(200))
+    texts = [licence, "x " * 30 + " ".join(licence.split()[90:140]), " ".join(licence.split()[-45:]), "term1 term2 " * 20, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, {"Own": [licence]}).collect()}
+    assert found == {0: ["Own"], 1: ["Own"], 2: ["Own"], 3: [], 4: []}
 
 
 def test_similarity_join_finds_pairs_in_nodes_too_large_for_a_task(spark, monkeypatch):

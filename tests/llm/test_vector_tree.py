@@ -14,7 +14,7 @@ def test_recall_and_odd_vectors(spark):
     vectors = (centres[rng.integers(0, 20, 3000)] + rng.normal(size=(3000, 8))).astype(np.float32)
     vectors[1000:2000] = vectors[1000]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(5000, None), (5100, [0.0] * 8), (5200, [float("nan")] * 8), (5300, [None] * 8), (None, rows[0][1]), rows[0]]
+    odd = [(5000, None), (5100, [0.0] * 8), (5200, [float("nan")] * 8), (5300, [None] * 8), (5400, [1.0] * 9), (None, rows[0][1]), rows[0]]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found: dict = {}
     for row in nearest_vectors(df, F.col("vec_id") % 100 == 0).collect():
