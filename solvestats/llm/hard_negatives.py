@@ -120,12 +120,21 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, width)
 
 
-def _scores(vectors: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    return (vectors * anchor[None]).sum(axis=1)
+def _scores(rows: dict, some: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Inner products of ``some`` rows with ``anchor``, exact in whole numbers."""
+    vectors = rows["vector"]
+    # Doubles hold these sums exactly and are much faster to multiply.
+    if rows["greatest"] * float(np.abs(anchor).max()) * vectors.shape[1] < 2**53:
+        vectors, anchor = rows["doubles"], anchor.astype(np.float64)
+    # Picking out many rows costs more than scoring all.
+    scores = (vectors @ anchor)[some] if 8 * len(some) > len(vectors) else vectors[some] @ anchor
+    return scores.astype(np.int64)
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    return np.lexsort((ids, -scores))[:k]
+    """The ``k`` greatest scores, ties by smaller id."""
+    near = _like(scores, scores, k)
+    return near[np.lexsort((ids[near], -scores[near]))[:k]]
 
 
 def _like(low: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
@@ -142,7 +151,7 @@ def _positives(codes: Codes, k: int) -> Callable:
             return
         low, high = intervals(codes, _part(coded, own), anchor["vector"])
         own = own[_like(low, high, k)]
-        scores = _scores(rows["vector"][own], anchor["vector"])
+        scores = _scores(rows, own, anchor["vector"])
         for i in _best(rows["vec_id"][own], scores, k):
             yield anchor["vec_id"], None, int(rows["vec_id"][own[i]]), int(scores[i])
     return find
@@ -154,17 +163,20 @@ def _negatives(codes: Codes, k: int) -> Callable:
         if not len(other):
             return
         low, high = intervals(codes, _part(coded, other), anchor["vector"])
+        wanted, maybe = [], np.zeros(len(other), bool)
         for positive in anchor["positives"]:
             least, most = -(-LEAST_SHARE * positive // 100), MOST_SHARE * positive // 100
-            maybe = np.flatnonzero((high >= least) & (low <= most))
+            fit = np.flatnonzero((high >= least) & (low <= most))
             # Rows that surely count push out those that surely score less.
-            sure = np.where(high[maybe] <= most, low[maybe], -np.inf)
-            sure[sure < least] = -np.inf
-            maybe = maybe[_like(sure, high[maybe], k)]
-            scores = _scores(rows["vector"][other[maybe]], anchor["vector"])
-            fit = (scores >= least) & (scores <= most)
-            own, scores = other[maybe[fit]], scores[fit]
-            for i in _best(rows["vec_id"][own], scores, k):
+            sure = np.where((high[fit] <= most) & (low[fit] >= least), low[fit], -np.inf)
+            maybe[fit[_like(sure, high[fit], k)]] = True
+            wanted.append((positive, least, most))
+        # Scored once for all positives.
+        own = other[maybe]
+        scores = _scores(rows, own, anchor["vector"])
+        for positive, least, most in wanted:
+            fit = np.flatnonzero((scores >= least) & (scores <= most))
+            for i in fit[_best(rows["vec_id"][own[fit]], scores[fit], k)]:
                 yield anchor["vec_id"], positive, int(rows["vec_id"][own[i]]), int(scores[i])
     return find
 
@@ -181,7 +193,8 @@ def _compared(rows: DataFrame, anchors: DataFrame, codes: Codes, blocks: int, an
         found: list[tuple] = []
         if own.num_rows and asked.num_rows:
             held = {"vec_id": own["vec_id"].to_numpy(), "label": own["label"].to_numpy(), "vector": _matrix(own["vector"], width)}
-            coded = codes.encode(held["vector"].astype(np.float64))
+            held |= {"doubles": held["vector"].astype(np.float64), "greatest": float(np.abs(held["vector"]).max())}
+            coded = codes.encode(held["doubles"])
             for vec_id, label, vector, positives in zip(*(asked[c].to_pylist() for c in ("vec_id", "label", "vector", "positives"))):
                 anchor = {"vec_id": vec_id, "label": label, "vector": np.array(vector, np.int64), "positives": positives}
                 found += find(held, coded, anchor)
