@@ -15,8 +15,12 @@ move each token many times over, so one hash stands for many windows at once:
    windows of the first copy of each run are compared one by one.
 
 A stretch that many documents share is reduced to its first copy inside each
-batch before anything is shuffled, so no group grows with the number of
-copies.  Hashes are 64 bits each and two must agree.
+batch before anything is shuffled.  A short line that many documents share is
+the anchor of as many different runs.  A batch that holds several of them knows
+that their windows must be compared, so it leaves only two under the anchor, as
+a sign for other batches, and spreads the rest by a hash of anchor and run.  So
+no group gets more than a few rows from each batch.  Hashes are 64 bits each
+and two must agree.
 """
 
 from __future__ import annotations
@@ -36,9 +40,13 @@ from solvestats.llm.steps import written
 # Stands for a null doc_id, so that such rows take part like any other.
 NULL_ID = -(2**63)
 
-_RUN_SCHEMA = "grp long, run long, doc long, place long, seen boolean"
+# What a batch already knows of a run: an earlier equal one exists, or
+# different runs share its anchor.
+_SEEN, _MIXED = 1, 2
+
+_RUN_SCHEMA = "grp long, run long, doc long, place long, known byte"
 _RUN_ARROW = pa.schema([("grp", pa.int64()), ("run", pa.int64()), ("doc", pa.int64()),
-                        ("place", pa.int64()), ("seen", pa.bool_())])
+                        ("place", pa.int64()), ("known", pa.int8())])
 
 
 @dataclass(frozen=True)
@@ -85,13 +93,32 @@ def _first_copies(doc: np.ndarray, place: np.ndarray, key: np.ndarray, same_doc:
     return seen
 
 
-def _rows(parts: list[list[np.ndarray]], same_doc: bool) -> pa.RecordBatch:
+def _between(group: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """True for rows whose run is neither the smallest nor the largest of their group."""
+    order = np.lexsort((run, group))
+    group, ranked = group[order], run[order]
+    new = np.ones(len(order), bool)
+    new[1:] = group[1:] != group[:-1]
+    first = np.flatnonzero(new)
+    size = np.diff(first, append=len(order))
+    between = np.empty(len(order), bool)
+    between[order] = (ranked != np.repeat(ranked[first], size)) & (ranked != np.repeat(ranked[first + size - 1], size))
+    return between
+
+
+def _rows(parts: list[list[np.ndarray]], same_doc: bool, mixed_groups: bool) -> pa.RecordBatch:
     group, run, doc, place = (np.concatenate(x) for x in zip(*parts))
     seen = _first_copies(doc, place, run, same_doc)
+    known = np.where(seen, _SEEN, 0).astype(np.int8)
     # Rows that are settled already are spread evenly.
     group = np.where(seen, arrays.mix(doc.astype(np.uint64) ^ place.astype(np.uint64)), group)
+    if mixed_groups:
+        fresh = np.flatnonzero(~seen)
+        fresh = fresh[_between(group[fresh], run[fresh])]
+        known[fresh] = _MIXED
+        group[fresh] = arrays.mix(group[fresh] + arrays.mix(run[fresh]))
     return pa.RecordBatch.from_arrays(
-        [pa.array(group.view(np.int64)), pa.array(run.view(np.int64)), pa.array(doc), pa.array(place), pa.array(seen)],
+        [pa.array(group.view(np.int64)), pa.array(run.view(np.int64)), pa.array(doc), pa.array(place), pa.array(known)],
         schema=_RUN_ARROW)
 
 
@@ -142,7 +169,7 @@ def _emit_runs(windows: Windows, keep: Callable[[np.ndarray], np.ndarray] | None
                     parts.append([anchor, whole, doc[row + text],
                                   _place(start - bounds[text], count, version[row + text])])
             if parts:
-                yield _rows(parts, windows.same_doc)
+                yield _rows(parts, windows.same_doc, mixed_groups=True)
     return run
 
 
@@ -170,7 +197,7 @@ def _emit_windows(windows: Windows):
                               rolling.at(at, windows.width), doc[row + text],
                               _place(start, np.ones(len(start), np.int64), version[row + text])])
             if parts:
-                yield _rows(parts, windows.same_doc)
+                yield _rows(parts, windows.same_doc, mixed_groups=False)
     return run
 
 
@@ -183,8 +210,8 @@ def _ranked(rows: DataFrame, windows: Windows) -> DataFrame:
         rows.withColumn("lowest", F.min("run").over(whole))
         .withColumn("highest", F.max("run").over(whole))
         .withColumn("rank", F.rank().over(Window.partitionBy("grp", "run").orderBy(*order)))
-        .select("doc", "place", (F.col("seen") | (F.col("rank") > 1)).alias("covered"),
-                (F.col("lowest") != F.col("highest")).alias("split"))
+        .select("doc", "place", ((F.col("known") == _SEEN) | (F.col("rank") > 1)).alias("covered"),
+                ((F.col("known") == _MIXED) | (F.col("lowest") != F.col("highest"))).alias("split"))
     )
 
 

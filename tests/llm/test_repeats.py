@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
-from solvestats.llm import byte_repeats, window_repeats
+import pytest
+from conftest import prose
+from pyspark.sql import functions as F
+from solvestats.llm import byte_repeats, repeats, window_repeats
 
 NULL = -(2**63)
 
@@ -62,3 +65,28 @@ def test_repeated_words(docs, texts, no_docs):
         kept = [w for w, g in zip(tokens[key], gone[key]) if not g]
         assert (row.n_words, row.n_removed) == (len(tokens[key]), sum(gone[key]))
         assert row.kept_sha256 == hashlib.sha256(b" ".join(kept)).hexdigest()
+
+
+@pytest.mark.parametrize("same_doc", [True, False])
+def test_a_line_that_all_documents_share_is_no_large_group(spark, same_doc):
+    # A line shorter than a window, in documents that differ; every tenth has a
+    # longer passage around it, and every twenty-fifth is a copy.
+    line, lead = prose(100, 16)[:80], prose(101, 60)
+    if not same_doc:
+        line = prose(100, 30)
+    texts = {}
+    for doc in range(600):
+        own = doc - 1 if doc % 25 == 1 else doc
+        texts[doc] = " ".join([prose(1000 + own, 30), lead if own % 10 == 0 else "", line, prose(3000 + own, 30)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+
+    windows = byte_repeats._windows(100) if same_doc else window_repeats._windows(50)
+    runs = repeats.keyed(docs).select("doc", "version", "text").mapInArrow(
+        repeats._emit_runs(windows, None), repeats._RUN_SCHEMA)
+    assert runs.groupBy("grp").count().agg(F.max("count")).first()[0] <= 6
+
+    tokens = {i: t.encode() if same_doc else t.encode().split() for i, t in texts.items()}
+    gone = _removed(tokens, 100 if same_doc else 50, same_doc)
+    found = byte_repeats.repeated_bytes(docs) if same_doc else window_repeats.repeated_words(docs)
+    removed = {r.doc_id: r.n_removed for r in found.collect()}
+    assert removed == {i: sum(g) for i, g in gone.items()} and sum(removed.values()) > 0
