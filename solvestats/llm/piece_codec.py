@@ -5,10 +5,11 @@ its normaliser, the marker that stands for spaces, its scores (unigram) or
 merges in the order of their scores (BPE), and the byte pieces that spell out
 characters it lacks.  Batches are encoded on several threads.
 
-If no piece spans the start of a word or a line break, texts are encoded word
-by word, and each distinct word is encoded once.  Every such word is also encoded by the
-sentencepiece library itself, and documents whose words do not all agree are
-marked.
+If no piece of a BPE model spans the start of a word or a line break, texts are
+encoded word by word, and each distinct word is encoded once.  Whatever is
+encoded is also encoded by the sentencepiece library itself.  Where the two
+differ (two ways to split a word may score alike), its ids count and the
+document is marked.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 MARKER = "▁"
 THREADS = 2
 _REMEMBERED_WORDS = 700_000
-_NORMAL, _BYTE = 1, 6
+# Kinds of pieces in a model file.
+_NORMAL, _OWN_SYMBOL, _BYTE = 1, 4, 6
+_UNIGRAM = 1
 # Markers with the word after them; line breaks stand alone.
 _WORDS = re.compile(f"\n|{MARKER}*[^{MARKER}\n]+|{MARKER}+")
 
@@ -39,7 +42,7 @@ class PieceCodec:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         with open(path, "rb") as file:
             stored = file.read()
@@ -49,10 +52,14 @@ class PieceCodec:
         self.normalizer = _normalizer(self.spec)
         self.words = Tokenizer(_tokenizer_model(model))
         own = [p.piece for p in model.pieces if p.type == _NORMAL]
-        self.by_word = not any(MARKER in p.lstrip(MARKER) or "\n" in p for p in own)
+        symbols = [p.piece for p in model.pieces if p.type == _OWN_SYMBOL]
+        self.words.add_tokens([AddedToken(s, normalized=False) for s in symbols])
+        self.by_word = not (model.trainer_spec.model_type == _UNIGRAM or symbols
+                            or any(MARKER in p.lstrip(MARKER) or "\n" in p for p in own))
         self._lead = len(self.reference.encode("\n"))
         self.pieces = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE
-                       else p.piece.replace(MARKER, " ").encode() if p.type == _NORMAL else b"" for p in model.pieces]
+                       else p.piece.replace(MARKER, " ").encode() if p.type in (_NORMAL, _OWN_SYMBOL) else b""
+                       for p in model.pieces]
         self._known: dict[str, bytes] = {}
         self._differ: set[str] = set()
 
@@ -61,18 +68,18 @@ class PieceCodec:
         # A line break in front keeps the reference from adding a marker.
         theirs = self.reference.encode(["\n" + w.replace(MARKER, " ") for w in words], num_threads=1)
         for word, ids, other in zip(words, ours, theirs):
-            self._known[word] = np.array(ids, "<u4").tobytes()
+            self._known[word] = np.array(other[self._lead:], "<u4").tobytes()
             if other[self._lead:] != ids:
                 self._differ.add(word)
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
-        """Ids as little-endian 32-bit integers, and whether the sentencepiece
-        library gives the same for every word."""
+        """Ids as little-endian 32-bit integers, and whether both libraries
+        give them."""
         if not self.by_word:
             ours = [e.ids for e in self.words.encode_batch_fast(
                 [self.normalizer.normalize_str(t) if t else "" for t in texts], add_special_tokens=False)]
             theirs = self.reference.encode(texts, num_threads=1)
-            return [(np.array(a, "<u4").tobytes(), a == b) for a, b in zip(ours, theirs)]
+            return [(np.array(b, "<u4").tobytes(), a == b) for a, b in zip(ours, theirs)]
         known = self._known
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
@@ -126,8 +133,8 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     Returns ``doc_id``, ``n_pieces``, ``ids_crc32`` (of the ids as
     little-endian 32-bit integers), ``decoded_crc32`` (of the decoded text),
-    ``lossless`` (decoding gives the text back) and ``parity`` (the
-    sentencepiece library agrees).  A null text is empty and has no pieces.
+    ``lossless`` (decoding gives the text back) and ``parity`` (both
+    libraries give the same ids).  A null text is empty and has no pieces.
     ``model`` is a SentencePiece model file, by default ``piece_bpe_32k.model``
     in the folder named by ``TOKENIZER_DIR``.
     """

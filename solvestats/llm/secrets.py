@@ -6,7 +6,9 @@ bare tokens are a fourth kind, but such strings also occur in examples and
 boilerplate, so their form alone proves little.  The whole corpus decides:
 each value is counted by the distinct repositories and owners that hold it.
 A value copied by several owners is an example; a value that one owner alone
-holds looks live.  Bare tokens are reported only if they look live.
+holds looks live.  Bare tokens are reported only if they look live and are not
+made of words, as names in source code are.  How many repositories hold a live
+value says how far it has spread and where it must be replaced.
 
 Everything is Spark SQL: patterns run on each text once, and only the found
 values (few against the texts) are grouped, with partial counts before every
@@ -34,12 +36,20 @@ KINDS = [
              r"[A-Za-z0-9_]{24,})(?![A-Za-z0-9+/_=-])", 1, 24),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
+# A word within a name such as ``readAllLines``.  Words make up about a fifth of
+# a random token of letters and digits, and most of a name.
+_NAME_WORD = "[A-Z]?[a-z]{3,}|[A-Z]{4,}"
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _random_looking(value: str) -> Column:
+    """Whether words make up less than half of a value."""
+    return 2 * F.char_length(F.regexp_replace(value, _NAME_WORD, "")) > F.char_length(value)
+
+
 def _doc() -> list[Column]:
     """What a document's rows are recognised by: its id and its text."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
@@ -70,6 +80,7 @@ def _found(docs: DataFrame, order: int, pattern: str, group: int, least: int) ->
     return (
         listed.withColumn("end", end)
         .filter(F.char_length("value") >= least)
+        .filter(F.lit(order < len(BASE_KINDS)) | _random_looking("value"))
         .select("doc_id", "version", "owner", "repository", F.lit(order).alias("kind"),
                 (F.col("end") - F.col("length")).alias("start"), "end", F.sha2("value", 256).alias("value"))
     )
@@ -77,7 +88,8 @@ def _found(docs: DataFrame, order: int, pattern: str, group: int, least: int) ->
 
 def secret_spans(docs: DataFrame, owner: str | None = None, repository: str | None = None) -> DataFrame:
     """Every secret found: ``doc_id``, ``version``, ``kind`` (place in
-    ``KINDS``), ``start``, ``end`` and ``example``.
+    ``KINDS``), ``start``, ``end``, ``example`` and ``repositories`` (how many
+    hold the value).
 
     Places are in code points, end exclusive.  ``owner`` and ``repository``
     name columns of ``docs``; without an owner column all documents have one
@@ -102,7 +114,8 @@ def secret_spans(docs: DataFrame, owner: str | None = None, repository: str | No
     judged = found.join(spread, "value").withColumn("example", F.col("owners") >= EXAMPLE_OWNERS)
     bare = len(BASE_KINDS)
     spans = judged.filter((F.col("kind") < bare) | ~F.col("example"))
-    return spans.groupBy("doc_id", "version", "kind", "start", "end").agg(F.max("example").alias("example"))
+    return spans.groupBy("doc_id", "version", "kind", "start", "end").agg(
+        F.max("example").alias("example"), F.max("repositories").alias("repositories"))
 
 
 def _span_list(spans: Column) -> Column:
@@ -117,12 +130,13 @@ def scan_secrets(docs: DataFrame, owner: str | None = None, repository: str | No
 
     Returns ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex``,
     ``base_sha256`` (hash of the list of those spans), ``spans`` (the list of
-    all spans, live-looking bare tokens included) and ``n_live`` and
-    ``n_example`` (spans whose value one or two owners hold, or more).  A null
-    or empty text holds none.
+    all spans, live-looking bare tokens included), ``n_live`` and
+    ``n_example`` (spans whose value one or two owners hold, or more) and
+    ``live_repositories`` (how many repositories hold the most widely spread
+    live value; 0 without one).  A null or empty text holds none.
     """
     listed = secret_spans(docs, owner, repository).groupBy("doc_id", "version").agg(
-        F.array_sort(F.collect_list(F.struct("start", "kind", "end", "example"))).alias("found"))
+        F.array_sort(F.collect_list(F.struct("start", "kind", "end", "example", "repositories"))).alias("found"))
     rows = docs.select(*_doc()).alias("d").join(
         listed.alias("s"), F.expr("d.doc_id <=> s.doc_id AND d.version = s.version"), "left"
     ).select("d.doc_id", F.coalesce("found", F.array().cast(listed.schema["found"].dataType)).alias("found"))
@@ -141,6 +155,8 @@ def scan_secrets(docs: DataFrame, owner: str | None = None, repository: str | No
         _span_list(F.col("found")).alias("spans"),
         number(lambda s: ~s["example"]).alias("n_live"),
         number(lambda s: s["example"]).alias("n_example"),
+        F.coalesce(F.array_max(F.transform(F.filter("found", lambda s: ~s["example"]), lambda s: s["repositories"])),
+                   F.lit(0)).cast("long").alias("live_repositories"),
     )
 
 

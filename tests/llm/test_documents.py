@@ -125,6 +125,17 @@ def test_secrets(spark, docs, no_docs):
     assert secrets.scan_secrets(no_docs).count() == 0
 
 
+def test_names_in_source_code_are_no_secrets(spark):
+    # Made-up tokens beside ordinary names.
+    names = ["testRoundTripWithSha256Digest", "get_Http2_connection_pool_size", "BASE64_URL_SAFE_alphabet_table"]
+    tokens = ["q7Zk2Vb9XwT4mR8sLp3NcY6d", "xK9_4fQz7Lm2Wv8Rt5Hb3Jn6Gd1P"]
+    rows = [(i, f"call {value} now", "o", f"r{i}") for i, value in enumerate(names + tokens)]
+    rows.append((9, f"again {tokens[0]}", "o", "r9"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, owner string, repository string")
+    found = {r.doc_id: (r.spans, r.live_repositories) for r in secrets.scan_secrets(df, "owner", "repository").collect()}
+    assert found == {0: ("", 0), 1: ("", 0), 2: ("", 0), 3: ("bare:5:29", 2), 4: ("bare:5:33", 1), 9: ("bare:6:30", 2)}
+
+
 def test_licenses(spark, no_docs):
     rows = [(1, "x " * 40 + "Licensed under the\nApache License, version 2.0. " + "y " * 40), (2, "licensed under nothing"),
             (3, None), (4, "Released under the MIT License. Licensed under CC BY-NC 4.0."), (None, "")]
@@ -195,3 +206,29 @@ def test_piece_ids_match_sentencepiece(docs, texts, no_docs):
     rows = piece_codec.encode_documents(docs, path).collect()
     assert {r.doc_id: r.ids_crc32 for r in rows} == want and all(r.lossless and r.parity for r in rows)
     assert piece_codec.encode_documents(no_docs, path).count() == 0
+
+
+def test_unigram_model_with_own_symbols(scratch):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    model = pb.ModelProto()
+    pieces = [("<unk>", 0, 2), ("<sep>", 0, 4), *((f"<0x{b:02X}>", 0, 6) for b in range(256))]
+    # Many ways to split a word score alike.
+    pieces += [(p, -len(p) / 2 - 1, 1) for p in ["▁", *"abc", "ab", "bc", "ca", "▁a", "▁ab", "abc", "▁b"]]
+    for piece, score, kind in pieces:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
+    model.normalizer_spec.remove_extra_whitespaces = False
+    path = os.path.join(scratch, "own.model")
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+
+    rng = np.random.default_rng(2)
+    texts = ["", "a <sep> b", "<sep>", "é\n", *("".join(rng.choice(list("aabbcc  é"), n)) for n in range(1, 200))]
+    plain, codec = sentencepiece.SentencePieceProcessor(model_file=path), piece_codec.PieceCodec(path)
+    encoded = codec.encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids, _ in encoded] == plain.encode(texts)
+    assert [codec.decode(ids) for ids, _ in encoded] == texts
+    assert sum(same for _, same in encoded) > len(texts) / 2
