@@ -4,6 +4,7 @@ SentencePiece ids, on small rows made up for the tests."""
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -144,6 +145,40 @@ def test_licenses(spark, no_docs):
     assert licenses.find_licenses(no_docs).count() == 0
 
 
+def test_paragraphs_of_known_licences_are_found(spark):
+    texts = licenses.known_licenses()
+    bsd2, bsd3 = texts["BSD-2-Clause"], texts["BSD-3-Clause"]
+    cases = {
+        "warranty of MIT": (texts["MIT"][-1], ["MIT"]),
+        "all of MIT": ("\n\n".join(texts["MIT"][1:]), ["MIT"]),
+        "two clauses": ("\n".join(bsd2), ["BSD-2-Clause"]),
+        "three clauses": ("\n".join(bsd3), ["BSD-3-Clause"]),
+        "own notice of LGPL": (texts["LGPL-3.0"][-2], ["LGPL-3.0"]),
+        "own notice of AGPL": (" ".join(texts["AGPL-3.0"]), ["AGPL-3.0"]),
+        "two licences": (" ".join(texts["ISC"] + texts["Zlib"]), ["ISC", "Zlib"]),
+        "no licence": ("the license of this software is a matter of some dispute among the authors " * 9, []),
+    }
+    # Amid other words, in another case and with other line ends.
+    rows = [(name, "lorem " * 50 + text.upper().replace("\n", "\r\n  ") + " ipsum" * 50) for name, (text, _) in cases.items()]
+    docs = spark.createDataFrame([(i, text, "x") for i, (_, text) in enumerate(rows)], "doc_id long, text string, license string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs.union(docs.limit(1))).collect()}
+    assert {name: found[i] for i, (name, _) in enumerate(rows)} == {name: expected for name, (_, expected) in cases.items()}
+
+
+def test_every_long_paragraph_names_its_licence(spark):
+    known = licenses.known_licenses()
+    rows = [(name, text) for name, texts in known.items() for text in texts]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()}
+    # A paragraph that several licences share may be put down to another holder of it.
+    def plain(text: str) -> str:
+        return " ".join(re.findall(r"\w+", text.lower()))
+
+    whole = {name: plain(" ".join(texts)) for name, texts in known.items()}
+    holders = {i: {name for name in known if plain(text) in whole[name]} for i, (_, text) in enumerate(rows)}
+    assert [rows[i] for i in holders if not holders[i] & set(found[i])] == []
+
+
 def test_quality_rules_on_held_out_documents(spark, no_docs):
     def text(doc: int) -> str:
         words = [f"w{doc}_{k}" for k in range(80)]
