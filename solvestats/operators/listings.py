@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from solvestats.config import DEFAULT_SITE, SiteConfig
 from solvestats.operators import extract
 from solvestats.operators.extract import parse_all_listings, query_param
-from solvestats.session import cut_lineage, new_run_dir, path_join
+from solvestats.session import cut_lineage
 from solvestats.sources.pages import current_pages, damaged_pages, fetch_summary, is_success
 
 
@@ -84,35 +84,67 @@ def pagination_edges(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
     return nodes, reachable
 
 
+# Neighbouring pages that one search step walks as a whole.
+PAGES_PER_BLOCK = 10_000
+
+
+def _block_search():
+    """A function taking the links out of one block of pages and the depths known
+    there, and returning the depths they lead to, in the block and just outside."""
+    def search(links, known):
+        import heapq
+
+        import pandas as pd
+
+        depths, targets = dict(zip(known["page"].tolist(), known["depth"].tolist())), {}
+        for page, target in zip(links["page"].tolist(), links["to_page"].tolist()):
+            targets.setdefault(page, []).append(target)
+        waiting = [(depth, page) for page, depth in depths.items()]
+        heapq.heapify(waiting)
+        while waiting:
+            depth, page = heapq.heappop(waiting)
+            if depth > depths[page]:
+                continue
+            for target in targets.get(page, ()):
+                if depth + 1 < depths.get(target, depth + 2):
+                    depths[target] = depth + 1
+                    heapq.heappush(waiting, (depth + 1, target))
+        found = pd.DataFrame({"page": list(depths), "depth": list(depths.values())})
+        found.insert(0, "country_id", known["country_id"].iloc[0] if len(known) else 0)
+        return found
+
+    return search
+
+
 def follow_pagination(current: DataFrame, site: SiteConfig = DEFAULT_SITE,
-                      parsed: DataFrame | None = None) -> DataFrame:
+                      parsed: DataFrame | None = None,
+                      pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Pages reachable from each country's first page, with the fewest link steps.
 
-    A breadth-first search over the page graph: each round joins the pages
-    found last to the edges and drops pages already reached.  Rounds run until
-    one finds nothing (their number is the longest shortest path, bounded by
-    the pages of the largest country).  All rounds write into one folder of
-    the shared storage, partitioned by depth, so a round reads one table and
-    a lost executor costs at most one round.
+    Listing pages mostly link to their neighbours, so the longest shortest path
+    grows with a country's pages.  Each round therefore follows all links inside
+    a block of neighbouring pages at once and hands depths on only where links
+    leave it.  Rounds run until no depth changes: their number is that of blocks
+    a shortest path passes through, and a group never holds more than one block.
     """
+    def in_blocks(pages: DataFrame) -> DataFrame:
+        block = F.floor(F.col("page") / pages_per_block)
+        return pages.withColumn("block", block).groupBy("country_id", "block")
+
     nodes, edges = pagination_edges(current, site, parsed)
     edges = cut_lineage(edges, "pagination_edges")
-    spark = edges.sparkSession
-    folder = new_run_dir(spark, "pagination_search")
-    step, depth = nodes.filter(F.col("page") == 1).select("country_id", "page"), 0
+    reached = nodes.filter(F.col("page") == 1).select("country_id", "page", F.lit(0).alias("depth"))
+    before = None
     while True:
-        step.write.parquet(path_join(folder, f"depth={depth}"))
-        reached = spark.read.schema("country_id long, page int, depth int").parquet(folder)
-        last = reached.filter(F.col("depth") == depth)
-        if last.isEmpty():
+        reached = cut_lineage(reached, "pagination_search")
+        # Depths only fall and pages only join, so equal figures mean equal tables.
+        figures = reached.agg(F.count(F.lit(1)), F.sum("depth")).first()
+        if figures == before:
             break
-        step = (
-            last.join(edges, ["country_id", "page"])
-            .select("country_id", F.col("to_page").alias("page"))
-            .distinct()
-            .join(reached, ["country_id", "page"], "left_anti")
-        )
-        depth += 1
+        before = figures
+        found = in_blocks(edges).cogroup(in_blocks(reached)).applyInPandas(
+            _block_search(), "country_id long, page int, depth int")
+        reached = found.groupBy("country_id", "page").agg(F.min("depth").alias("depth"))
     return reached.select(
         F.col("country_id").cast("long"), F.col("page").cast("int"), F.col("depth").cast("int")
     )

@@ -6,11 +6,14 @@ from __future__ import annotations
 import html as h
 import re
 from collections import deque
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from solvestats.jobs import cells, pages, snapshot, streams
+from solvestats.operators import listings
+from solvestats.session import storage_root
 
 from helpers import data_dir, normalise, spark_rows
 
@@ -64,6 +67,19 @@ def test_pagination_matches_plain_bfs(spark, dataset):
     assert got == want
 
 
+def test_pagination_of_a_long_listing_takes_few_rounds(spark):
+    # Made up for the test: 300 pages that link to the next and the one before.
+    count = 300
+    href = "/users?country=7&page={}&title=0"
+    rows = [(7, p, [href.format(q) for q in (p - 1, p + 1)]) for p in range(1, count + 1)]
+    parsed = spark.createDataFrame(rows, "country_id long, page int, pagination_hrefs array<string>")
+    searches = Path(storage_root(spark).removeprefix("file:"), "pagination_search")
+    before = len([*searches.rglob("_SUCCESS")])
+    got = {tuple(r) for r in listings.follow_pagination(None, parsed=parsed, pages_per_block=100).collect()}
+    assert got == {(7, p, p - 1) for p in range(1, count + 1)}
+    assert len([*searches.rglob("_SUCCESS")]) - before <= 6
+
+
 @pytest.mark.parametrize("stream_job, batch_job", [
     (streams.stream_site_pages, pages.ingest_site_pages),
     (streams.stream_clean_activity, cells.clean_activity),
