@@ -3,6 +3,9 @@
 Distinct counts are written as two grouped aggregations (first per account and
 year, then per year) instead of ``countDistinct`` next to other aggregates,
 which would make Spark expand every input row once per distinct column.
+
+The smallest name of an account is taken from rows summed per name.  Next to
+sums over all events, a smallest text would make Spark sort every event.
 """
 
 from __future__ import annotations
@@ -12,15 +15,21 @@ from pyspark.sql import functions as F
 
 
 def _per_link_year(events: DataFrame) -> DataFrame:
-    return events.filter(F.col("year").isNotNull()).groupBy("link", "year").agg(
-        F.min("name").alias("name"),
-        F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points"),
+    per_name = events.filter(F.col("year").isNotNull()).groupBy("link", "year", "name").agg(
+        F.sum("points").alias("points"),
         F.count_if(F.col("event_type") == "exercise").alias("exercises"),
         F.count_if(F.col("event_type") == "problem").alias("problems"),
         F.count(F.lit(1)).alias("events"),
         F.min("event_dt").alias("first_event"),
         F.max("event_dt").alias("last_event"),
     )
+    return per_name.groupBy("link", "year").agg(
+        F.min("name").alias("name"),
+        F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points"),
+        *[F.sum(c).alias(c) for c in ("exercises", "problems", "events")],
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+    )
 
 
 def member_yearly_points(events: DataFrame) -> DataFrame:
