@@ -32,3 +32,9 @@ def test_activity_summary_does_not_sort_all_events(spark, scratch):
     got = accounts.member_activity_summary(stored_events(spark, scratch))
     assert "HashAggregate" in plan_lines(got, "Aggregate")[-1]
     assert {(r.link, r.name, r.events, r.points) for r in got.collect()} == {("l1", "Abe", 2, 5), ("l2", None, 1, 0)}
+
+
+def test_yearly_points_do_not_sort_all_events(spark, scratch):
+    got = accounts.member_yearly_points(stored_events(spark, scratch))
+    assert "HashAggregate" in plan_lines(got, "Aggregate")[-1]
+    assert {tuple(r) for r in got.collect()} == {("l1", 2024, "Abe", 5, 1, 1, 2), ("l2", 2024, None, 0, 0, 1, 1)}
