@@ -78,7 +78,10 @@ def leader(points: DataFrame, groups: Sequence[str] = (), key: str = "name") ->
 
 def top_n_by_link(events: DataFrame, n: int = 3) -> DataFrame:
     """Top accounts per year keyed by link; name is the smallest seen that year."""
-    per_link = events.filter(F.col("year").isNotNull()).groupBy("year", "link").agg(
+    # Summed per name first: a smallest text over all events would sort them all.
+    per_name = events.filter(F.col("year").isNotNull()).groupBy("year", "link", "name").agg(
+        F.sum("points").alias("points"))
+    per_link = per_name.groupBy("year", "link").agg(
         F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points_gained"),
         F.min("name").alias("name"),
     )

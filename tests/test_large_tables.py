@@ -38,3 +38,9 @@ def test_yearly_points_do_not_sort_all_events(spark, scratch):
     got = accounts.member_yearly_points(stored_events(spark, scratch))
     assert "HashAggregate" in plan_lines(got, "Aggregate")[-1]
     assert {tuple(r) for r in got.collect()} == {("l1", 2024, "Abe", 5, 1, 1, 2), ("l2", 2024, None, 0, 0, 1, 1)}
+
+
+def test_top_accounts_do_not_sort_all_events(spark, scratch):
+    got = leaderboards.top_n_by_link(stored_events(spark, scratch))
+    assert "HashAggregate" in plan_lines(got, "Aggregate")[-1]
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(2024, "l1", "Abe", 5, 1), (2024, "l2", None, 0, 2)]
