@@ -107,12 +107,12 @@ def country_reports(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def _country_reports(site_pages: DataFrame, target: str) -> DataFrame:
     sizes, coverage, members, activity = _extracted(site_pages)
+    found = {"members": members, "activity": activity.join(members.select("link", "country_id"), "link", "left")}
+    # The other tables read these two as written, so that events are cleaned once.
+    found = _stored(site_pages.sparkSession, found, {name: path_join(target, name) for name in write_tables(found, target)})
+    members, activity = found["members"], found["activity"].drop("country_id")
+    write_tables({"summary": _summaries(sizes, coverage, members, activity)}, target)
     tables = plan.country_tables(members, activity)
-    write_tables({
-        "members": members,
-        "activity": activity.join(members.select("link", "country_id"), "link", "left"),
-        "summary": _summaries(sizes, coverage, members, activity),
-    }, target)
     paths = {name: path_join(target, name) for name in write_tables(tables, target)}
     figures = plan.report_figures(_stored(site_pages.sparkSession, tables, paths), by=("country_id",))
     return figures.withColumn("value", F.col("value").cast("long"))

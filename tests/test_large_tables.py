@@ -44,3 +44,10 @@ def test_top_accounts_do_not_sort_all_events(spark, scratch):
     got = leaderboards.top_n_by_link(stored_events(spark, scratch))
     assert "HashAggregate" in plan_lines(got, "Aggregate")[-1]
     assert [tuple(r) for r in got.orderBy("rank").collect()] == [(2024, "l1", "Abe", 5, 1), (2024, "l2", None, 0, 2)]
+
+
+def test_country_reports_clean_events_once(spark, scratch, monkeypatch):
+    read, tables = [], report.country_tables
+    monkeypatch.setattr(report, "country_tables", lambda members, activity: read.extend(activity.inputFiles()) or tables(members, activity))
+    reports.country_reports(spark, data_dir("sf0.001"), scratch)
+    assert read and all("/activity/" in file for file in read)
