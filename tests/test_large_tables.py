@@ -51,3 +51,16 @@ def test_country_reports_clean_events_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(report, "country_tables", lambda members, activity: read.extend(activity.inputFiles()) or tables(members, activity))
     reports.country_reports(spark, data_dir("sf0.001"), scratch)
     assert read and all("/activity/" in file for file in read)
+
+
+def test_plain_pages_need_no_general_parser(monkeypatch):
+    page = '<!DOCTYPE html><p class="a">x &amp; y<br>z</b>!</p><td>1</td>'
+    slow = html._TreeBuilder()
+    slow.feed(page)
+    slow.close()
+
+    def shape(node):
+        return node if isinstance(node, str) else (node.tag, node.attrs, [shape(c) for c in node.children])
+
+    monkeypatch.setattr(html, "_TreeBuilder", None)
+    assert shape(html.parse(page)) == shape(slow.root)
