@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from solvestats import schemas
 from solvestats.config import DEFAULT_SITE, SiteConfig
-from solvestats.operators.extract import activity_from_parsed, members_from_parsed, parse_profile_pages
+from solvestats.operators.extract import activity_from_parsed, members_from_parsed, parse_parallelism, parse_profile_pages
 from solvestats.operators.history import PROFILE_VALUES
 from solvestats.session import cut_lineage
 from solvestats.sources.pages import profile_fetches
@@ -38,7 +38,9 @@ def changed_pages(site_pages: DataFrame, known: DataFrame, site: SiteConfig = DE
         F.col("url").alias("link"), "fetched_at", F.sha2("html", 256).alias("digest"), "html")
     latest = fetches.groupBy("link").agg(F.max_by(F.struct("fetched_at", "digest"), "fetched_at").alias("page")).select("link", "page.*")
     changed = latest.join(known, ["link", "digest"], "left_anti")
-    return fetches.drop("digest").join(changed, ["link", "fetched_at"]).dropDuplicates(["link"])
+    # Dealt as for the parse, so that the HTML is moved once.
+    pages = fetches.drop("digest").join(changed, ["link", "fetched_at"])
+    return pages.repartition(parse_parallelism(site_pages.sparkSession), "link").dropDuplicates(["link"])
 
 
 def refresh_profiles(site_pages: DataFrame, store: KeyedTable, run: int, site: SiteConfig = DEFAULT_SITE) -> DataFrame:

@@ -64,3 +64,11 @@ def test_plain_pages_need_no_general_parser(monkeypatch):
 
     monkeypatch.setattr(html, "_TreeBuilder", None)
     assert shape(html.parse(page)) == shape(slow.root)
+
+
+def test_html_of_changed_pages_is_moved_once(spark):
+    known = spark.createDataFrame([], "link string, digest string")
+    changed = refresh.changed_pages(spark.createDataFrame([], schemas.SITE_PAGES), known)
+    parsed = refresh.parse_profile_pages(changed, ["link", "digest"])
+    assert len(plan_lines(parsed, "REPARTITION_BY_NUM")) == 1
+    assert not plan_lines(changed.repartition(refresh.parse_parallelism(spark), "link"), "Exchange SinglePartition")
