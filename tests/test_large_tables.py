@@ -85,3 +85,10 @@ def test_streamed_resolution_rows_are_sorted_once(spark, scratch):
     got = incremental.stream_clean_activity(spark, f"{scratch}/in", f"{scratch}/work")
     assert len(plan_lines(got, "Sort [")) == len(plan_lines(got, "Exchange ")) == 1
     assert got.count() == 1
+
+
+def test_csv_files_are_bounded(spark, scratch):
+    events = spark.range(25).selectExpr("id", "'a\nb' AS name").coalesce(1)
+    path = report.export_csv(report.Report({"events": events}), scratch, rows_per_file=10)["events_df"]
+    assert len([*Path(path).glob("*.csv")]) == 3
+    assert report.read_csv(spark, path).count() == 25
