@@ -152,6 +152,43 @@ def clean_activity(cells: DataFrame) -> DataFrame:
     )
 
 
+def clean_page_activity(pages: DataFrame) -> DataFrame:
+    """``clean_activity`` for the ``resolutions`` of pages, with one page per link.
+
+    Duplicates then stand on one page, so each page is cleaned where it is read
+    and no event is shuffled.
+    """
+    def typed(r):
+        # In the order of ``dedup_activity``: what duplicates share, then what is kept.
+        return F.struct(
+            r["date_raw"].alias("date_raw"), F.substring(r["label"], 1, LABEL_KEY_LENGTH).alias("label_key"),
+            activity_points(r["points_raw"]).alias("points"), r["pos"].isNull().alias("no_pos"), r["pos"].alias("pos"),
+            r["label"].isNull().alias("no_label"), r["label"].alias("label"), activity_date(r["date_raw"]).alias("event_date"))
+
+    def with_previous(rows):
+        return F.zip_with(rows, F.concat(F.array(F.lit(None)), rows),
+                          lambda row, previous: F.struct(row.alias("row"), previous.alias("previous")))
+
+    # As the one element of an array, a page's sorted rows are worked out once for both uses.
+    ordered = F.array(F.sort_array(F.transform("resolutions", typed)))
+    row, previous = F.col("pair.row"), F.col("pair.previous")
+    repeated = F.lit(True)
+    for c in ("date_raw", "label_key", "points"):
+        repeated = repeated & row[c].eqNullSafe(previous[c])
+    return (
+        pages.select("name", "link", F.explode(F.transform(ordered, with_previous)[0]).alias("pair"))
+        .filter(row["event_date"].isNotNull() & (previous.isNull() | ~repeated))
+        .select(
+            "name",
+            "link",
+            row["event_date"].alias("event_date"),
+            F.year(row["event_date"]).cast("int").alias("year"),
+            row["points"].alias("points"),
+            activity_type(row["label"]).alias("event_type"),
+        )
+    )
+
+
 def french_dates(fields: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """The date text of each signup sentence, and the date it names.
 

@@ -9,7 +9,7 @@ import pytest
 
 from solvestats import schemas
 from solvestats.jobs import reports
-from solvestats.operators import accounts, html, leaderboards
+from solvestats.operators import accounts, extract, html, leaderboards
 from solvestats.plans import refresh, report
 from solvestats.streaming import incremental
 
@@ -66,6 +66,19 @@ def test_plain_pages_need_no_general_parser(monkeypatch):
     assert shape(html.parse(page)) == shape(slow.root)
 
 
+def test_events_of_pages_are_not_shuffled(spark):
+    shown = [(3, "+ 5", "1/1/20 10h00", "Exercice 1"), (1, "+ 5", "1/1/20 10h00", "Exercice 1"), (2, "+ 5", "1/1/20 11h00", "Exercice 1"),
+             (4, None, "2/1/20", "x" * 80 + " Problème #1"), (5, "0", "2/1/20", "x" * 80), (6, "+ 5", "31/2/20", "Exercice 2"), (7, None, None, None)]
+    parsed = spark.createDataFrame([("l1", "Ana", shown), ("l2", None, shown[:1]), ("l3", "Abe", [])], (
+        "link string, name string, resolutions array<struct<pos int, points_raw string, date_raw string, label string>>"))
+    events = extract.activity_from_parsed(parsed)
+    assert not plan_lines(events, "Exchange ")
+    first, second = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    assert sorted(map(tuple, events.collect()), key=str) == sorted([
+        ("Ana", "l1", first, 2020, 5, "exercise"), ("Ana", "l1", first, 2020, 5, "exercise"),
+        ("Ana", "l1", second, 2020, 0, "problem"), (None, "l2", first, 2020, 5, "exercise")], key=str)
+
+
 def test_html_of_changed_pages_is_moved_once(spark):
     known = spark.createDataFrame([], "link string, digest string")
     changed = refresh.changed_pages(spark.createDataFrame([], schemas.SITE_PAGES), known)
