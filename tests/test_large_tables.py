@@ -66,6 +66,21 @@ def test_plain_pages_need_no_general_parser(monkeypatch):
     assert shape(html.parse(page)) == shape(slow.root)
 
 
+def test_usual_resolution_rows_need_no_tree(monkeypatch):
+    row = '<tr><td>+ 5</td><td>1/1/20 10h00</td><td><i class="icon"></i></td><td><a href="/c"> {} &amp; </a></td></tr>'
+    page = ('<div><span class="fw-bold">Ana</span><div class="resolution_container_table"><table class="table middle_aligned my-0">'
+            + row.format("A") + row.format("B") + '<tr><td>1</td><td>2</td><td>x</td><td><b>C</b> c</td></tr></table></div>'
+            '<table><tr><td>Score</td><td class="myvalue">7</td></tr></table></div>')
+    # "Score" in a row counts as the text before a counter, so such a page is read as a whole.
+    pages = [page, page.replace("<b>C</b> c", "Score"), page.replace(" A &amp; ", "Score"), page.replace("<td>Score", "<td>Rang"),
+             page.replace("<td>Score", "<td>Rang").replace(" A &amp; ", "Score"), f"<script>{page}</script>", page + page]
+    got = [html.read_profile(p) for p in pages]
+    rest, rows = html._split_resolutions(page)
+    assert [r["label"] for r in rows] == ["A &", "B &"] and "1/1/20" not in rest
+    monkeypatch.setattr(html, "_split_resolutions", lambda page: None)
+    assert got == [html.read_profile(p) for p in pages]
+
+
 def test_events_of_pages_are_not_shuffled(spark):
     shown = [(3, "+ 5", "1/1/20 10h00", "Exercice 1"), (1, "+ 5", "1/1/20 10h00", "Exercice 1"), (2, "+ 5", "1/1/20 11h00", "Exercice 1"),
              (4, None, "2/1/20", "x" * 80 + " Problème #1"), (5, "0", "2/1/20", "x" * 80), (6, "+ 5", "31/2/20", "Exercice 2"), (7, None, None, None)]
